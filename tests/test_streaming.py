@@ -50,9 +50,12 @@ def test_merge_is_idempotent(spark):
     df = read_table(spark, data_dir("odd"), "game_stats")
     target = os.path.join(root, "t")
     merge_by_key(df, target, ["game_id", "home_away"], ["loaded_at", "stat_id"], buckets=4)
-    once = read_merged(spark, target).collect()
+    once = read_merged(spark, target).cache()
+    assert once.count() == df.select("game_id", "home_away").distinct().count()
     merge_by_key(df, target, ["game_id", "home_away"], ["loaded_at", "stat_id"], buckets=4)
-    assert sorted(map(tuple, read_merged(spark, target).collect()), key=repr) == sorted(map(tuple, once), key=repr)
+    twice = read_merged(spark, target)
+    assert twice.count() == once.count()
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
 def test_dedup_stream_emits_each_line_once_across_restart(spark):
