@@ -193,7 +193,11 @@ def tree_depth_sweep(spark: SparkSession, folder: str, max_depth: int = 10) -> D
 
 def tree_depth_cv(spark: SparkSession, folder: str, depths=(3, 5, 7, 10), folds: int = 10,
                   parallelism: int = 4) -> DataFrame:
-    """k-fold cross-validated RMSE of the win tree per depth; folds are stat_id mod k."""
+    """k-fold cross-validated RMSE of the win tree per depth; folds are stat_id mod k.
+
+    The fold models are fitted concurrently (``parallelism`` Spark jobs at a
+    time); each fit is itself distributed over the cluster.
+    """
     frame = (trainable_rows(read_table(spark, folder, "game_stats"), "stat_id")
              .withColumn("fold", F.pmod(F.col("stat_id"), F.lit(folds)).cast("int"))
              .drop("stat_id"))

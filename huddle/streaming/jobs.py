@@ -161,7 +161,7 @@ def request_scoring_stream(spark: SparkSession, source: str, model: PipelineMode
 
 
 def landing_csv_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       files_per_batch: int = 4, once: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 64, once: bool = True) -> StreamingQuery:
     """Append the data records of CSV files arriving below ``source`` to one table per stem.
 
     Taken: non-empty files with exactly one dot, a csv extension (any case)
