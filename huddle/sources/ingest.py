@@ -33,12 +33,18 @@ def read_file(spark: SparkSession, path: str, file_type: str = "csv", infer_sche
 
 def ingest_file(spark: SparkSession, path: str, table: str, output_root: str, database: str,
                 file_type: str = "csv", infer_schema: bool = True, header: bool = True,
-                sep: str = ",") -> DataFrame:
-    """Read ``path``, replace the table's stored data, re-register it; returns the table."""
+                sep: str = ",", view: str | None = None) -> DataFrame:
+    """Read ``path``, replace the table's stored data, re-register it; returns the table.
+
+    ``view`` optionally also names the freshly read data as a temporary view.
+    """
     if not is_identifier(table):
         raise ValueError(f"table name {table!r} is not a valid identifier")
     location = f"{output_root.rstrip('/')}/{table}"
-    write_table(read_file(spark, path, file_type, infer_schema, header, sep), location)
+    data = read_file(spark, path, file_type, infer_schema, header, sep)
+    if view:
+        data.createOrReplaceTempView(view)
+    write_table(data, location)
     register_external_table(spark, database, table, location)
     return spark.table(f"`{database}`.`{table}`")
 

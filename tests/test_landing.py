@@ -139,3 +139,12 @@ def test_list_files_reads_real_folders(spark):
     names = sorted(r.name for r in listing)
     assert names == ["more.csv", "player.csv"]
     assert all(r.content.startswith("X") for r in listing)
+
+
+def test_ingest_file_can_name_a_view(spark):
+    root = tempfile.mkdtemp(prefix="view-")
+    p = _write(root, "w/team_lookup.csv", "team_id,team_short\n1,AAA\n2,BBB\n")
+    table = ingest.ingest_file(spark, p, "team_lookup", root + "/out", "view_test", view="latest_drop")
+    assert table.count() == 2
+    assert spark.table("latest_drop").count() == 2
+    assert spark.sql("SELECT team_short FROM view_test.team_lookup WHERE team_id = 2").first()[0] == "BBB"
