@@ -9,6 +9,7 @@ per character: by how much the count changes when that character is added.
 from __future__ import annotations
 
 import functools
+import itertools
 import unicodedata
 from collections.abc import Iterator
 
@@ -22,7 +23,8 @@ from pyspark.sql.types import LongType
 from huddle.llm.byte_pairs import DEFAULT_TOKENIZER, BytePairs, load
 from huddle.sources.tables import read_table
 
-WORDS_KEPT = 300_000    # words whose counts a worker keeps at hand
+WORDS_KEPT = 500_000    # words whose counts a worker keeps at hand
+SHORT = 24              # bytes of a word whose prefixes are quicker to encode one by one
 
 #: White space with the word after it. Where it is split depends on whether the
 #: text goes on, so its prefixes are counted together. After a space, a quote
@@ -32,10 +34,10 @@ _UNIT = regex.compile(r"\s* (?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)"
 
 
 @functools.cache
-def _newer_letters() -> regex.Pattern:
-    """Letters and digits that ``regex`` knows from a later Unicode version than the tokenizer."""
+def _newer_letters() -> dict[int, str]:
+    """Letters and digits that ``regex`` knows from a later Unicode version than the tokenizer, as signs."""
     known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
-    return regex.compile("[" + "".join(c for c in known if unicodedata.category(c) == "Cn") + "]")
+    return {ord(c): "\ue000" for c in known if unicodedata.category(c) == "Cn"}
 
 
 class PrefixCounter:
@@ -60,9 +62,8 @@ class PrefixCounter:
         return np.concatenate([*out, self._plain(text)])
 
     def _plain(self, text: str) -> np.ndarray:
-        if not text.isascii() and _newer_letters().search(text):
-            masked = _newer_letters().sub("", text)
-            units = [text[m.start():m.end()] for m in _UNIT.finditer(masked)]
+        if not text.isascii() and any(ord(c) in _newer_letters() for c in set(text)):
+            units = [text[m.start():m.end()] for m in _UNIT.finditer(text.translate(_newer_letters()))]
         else:
             units = _UNIT.findall(text)
         kept, parts = self._kept, []
@@ -71,11 +72,12 @@ class PrefixCounter:
             if part is None:
                 if len(kept) >= WORDS_KEPT:
                     kept.clear()
-                part = kept[unit] = np.diff(self._unit(unit), prepend=0).astype(np.int8).tobytes()
+                counts = self._unit(unit)
+                part = kept[unit] = bytes([b - a & 255 for a, b in zip([0, *counts], counts)])
             parts.append(part)
         return np.frombuffer(b"".join(parts), np.int8)
 
-    def _unit(self, unit: str) -> np.ndarray:
+    def _unit(self, unit: str) -> list[int]:
         """Token counts after each character of white space and the word after it."""
         word = unit.lstrip()
         space = unit[:len(unit) - len(word)]
@@ -88,23 +90,30 @@ class PrefixCounter:
             return alone
         before = alone[-2] if len(space) > 1 else 0
         if space[-1] == " ":
-            return np.append(alone, before + self.prefixes(" " + word)[1:])
-        return np.append(alone, before + self.prefixes(space[-1])[-1] + self._word(word))
+            return alone + [before + n for n in self.prefixes(" " + word)[1:]]
+        before += self.prefixes(space[-1])[-1]
+        return alone + [before + n for n in self._word(word)]
 
-    def _word(self, word: str) -> np.ndarray:
+    def _word(self, word: str) -> list[int]:
         counts = self.prefixes(word)
         if word in ("'re", "'ve", "'ll"):
             counts[1] = 2       # quote and letter are two words until the contraction is complete
         return counts
 
-    def prefixes(self, word: str) -> np.ndarray:
-        """Token counts after each character of one word, by dynamic programming.
+    def prefixes(self, word: str) -> list[int]:
+        """Token counts after each character of one word.
+
+        Prefixes of short words are encoded; longer words take dynamic programming.
 
         A sequence of tokens is the encoding of its bytes exactly if each pair of
         neighbours is the encoding of its own bytes. So just one token can end at
         each byte and follow the encoding of the bytes before it.
         """
         data = word.encode()
+        ends = range(1, len(data) + 1) if len(data) == len(word) else itertools.accumulate(len(c.encode()) for c in word)
+        if len(data) <= SHORT:
+            encode = self.pairs.encode_word
+            return [len(encode(data[:end])) for end in ends]
         ranks, last, count = self.pairs.ranks, [b""], [0]
         for end in range(1, len(data) + 1):
             for start in range(max(0, end - self.longest), end):
@@ -113,8 +122,7 @@ class PrefixCounter:
                     last.append(token)
                     count.append(count[start] + 1)
                     break
-        codes = np.frombuffer(data, np.uint8)
-        return np.array(count[1:], np.int64)[np.append(codes[1:] & 0xC0 != 0x80, True)]
+        return [count[end] for end in ends]
 
     def _may_follow(self, before: bytes, token: bytes) -> bool:
         known = self._follows.get((before, token))
