@@ -32,7 +32,7 @@ DEFAULT_MODEL = "$TOKENIZER_DIR/piece_bpe_32k.model"
 SHARPNESS = 1.0         # above 1, likely pieces are preferred more; near 0, all cuts are alike
 NO_PIECE = 1e-6         # weight of a character that has to be written as bytes
 MARK = "▁"         # stands for a space in pieces
-PLACES_KEPT = 3_000_000 # places in words whose sums a worker keeps at hand
+PLACES_KEPT = 5_000_000 # places in words whose sums a worker keeps at hand
 
 #: A space with the characters up to the next one. Very long words are cut, which bounds the work per word.
 _WORD = re.compile(rf"{MARK}{{0,32}}[^{MARK}]{{1,32}}|{MARK}{{1,32}}")

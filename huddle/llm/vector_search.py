@@ -18,7 +18,7 @@ from huddle.sources.tables import read_table
 
 SAMPLE = 10_000         # vectors, about, that the rotations are learned from
 ROTATIONS = 4           # each gives one bit per dimension
-WITHIN = 0.04           # share of a block's codes that a query's radius must reach
+WITHIN = 0.06           # share of a block's codes that a query's radius must reach
 ROWS, QUERIES = 50_000, 10_000      # vectors and queries of a block, about
 
 
