@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: a quoted field (doubled quotes inside) or a run of
-# non-commas, each preceded by the start of the record or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field per match: a comma, then a quoted field (doubled quotes inside) or a
+# run of non-commas. Possessive repeats keep long fields off the call stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def records(content: str | Column) -> Column:
@@ -24,7 +24,7 @@ def records(content: str | Column) -> Column:
 
 def raw_fields(record: Column) -> Column:
     """The fields of one record as written, quotes included."""
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -35,5 +35,5 @@ def unquote(field: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """Field values of one record, unquoted; empty fields become NULL."""
-    return F.transform(raw_fields(record), lambda f: F.when(f != "", unquote(f)))
+    """Field values of one record, unquoted; empty fields, quoted or not, become NULL."""
+    return F.transform(raw_fields(record), lambda f: F.nullif(unquote(f), F.lit("")))

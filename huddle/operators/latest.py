@@ -31,6 +31,6 @@ def current_team_games(game_stats: DataFrame) -> DataFrame:
     return latest_per_key(game_stats, TEAM_GAME_KEY, DELIVERY_ORDER)
 
 
-def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per feed line id; lines sharing an id are identical resends."""
-    return df.dropDuplicates([key])
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """One row per feed line; resent lines are identical, so whole rows are compared, which needs no sort."""
+    return df.distinct()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +24,14 @@ def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing is there; any other read error is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def merge_by_key(batch: DataFrame, target: str, keys: list[str], order: list[str],
@@ -42,10 +45,10 @@ def merge_by_key(batch: DataFrame, target: str, keys: list[str], order: list[str
     spark = batch.sparkSession
     pick = latest_per_key if keep == "latest" else first_per_key
     incoming = _bucketed(pick(batch, keys, order), keys, buckets)
-    if _exists(spark, target):
+    current = stored(spark, target)
+    if current is not None:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` ids
-        stored = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-        merged = pick(stored.unionByName(incoming), keys + [BUCKET], order)
+        merged = pick(current.where(F.col(BUCKET).isin(touched)).unionByName(incoming), keys + [BUCKET], order)
     else:
         merged = incoming
     staging = f"{staging_root or target + '-staging'}/{uuid.uuid4().hex}"

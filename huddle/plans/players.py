@@ -193,7 +193,7 @@ FROM l WHERE field_position IS NOT NULL GROUP BY 1
 
 def player_lines_dedup_frame(player: DataFrame) -> DataFrame:
     """Resent player lines removed; every column of the kept copy unchanged."""
-    return distinct_lines(player, "line_id")
+    return distinct_lines(player)
 
 
 PLAYER_LINES_DEDUP_SQL = "SELECT DISTINCT ON (line_id) * FROM player"

@@ -8,6 +8,8 @@ namespace. Names are checked before anything is written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from huddle.sources.store import write_table
 
 
 def read_file(spark: SparkSession, path: str, file_type: str = "csv", infer_schema: bool = True,
-              header: bool = True, sep: str = ",", schema=None) -> DataFrame:
-    """Read one landing file. CSV takes header, inference and separator switches;
+              header: bool = True, sep: str = ",", schema=None, mode: str = "PERMISSIVE") -> DataFrame:
+    """Read one landing file. CSV takes header, inference, separator and parse-mode switches;
     JSON is read as JSON lines; other Spark formats are read as they are."""
     fmt = file_type.lower()
     reader = spark.read.format(fmt)
@@ -27,21 +29,22 @@ def read_file(spark: SparkSession, path: str, file_type: str = "csv", infer_sche
     if fmt == "csv":
         reader = (reader.option("header", str(header).lower())
                   .option("inferSchema", str(infer_schema).lower() if schema is None else "false")
-                  .option("sep", sep))
+                  .option("sep", sep).option("escape", '"').option("mode", mode))
     return reader.load(path)
 
 
 def ingest_file(spark: SparkSession, path: str, table: str, output_root: str, database: str,
                 file_type: str = "csv", infer_schema: bool = True, header: bool = True,
-                sep: str = ",", view: str | None = None) -> DataFrame:
+                sep: str = ",", view: str | None = None, schema=None, mode: str = "PERMISSIVE") -> DataFrame:
     """Read ``path``, replace the table's stored data, re-register it; returns the table.
 
+    ``schema`` declares the column types instead of inferring them.
     ``view`` optionally also names the freshly read data as a temporary view.
     """
     if not is_identifier(table):
         raise ValueError(f"table name {table!r} is not a valid identifier")
     location = f"{output_root.rstrip('/')}/{table}"
-    data = read_file(spark, path, file_type, infer_schema, header, sep)
+    data = read_file(spark, path, file_type, infer_schema, header, sep, schema, mode)
     if view:
         data.createOrReplaceTempView(view)
     write_table(data, location)
@@ -76,26 +79,39 @@ def ingest_folders(spark: SparkSession, listing: DataFrame, output_root: str, da
                    location_prefix: str = "") -> DataFrame:
     """Ingest every eligible csv/json file of each listed folder; report each entry.
 
-    Folders run in path order and a later run replaces a table an earlier run
-    wrote, so for each table name only the last run's file is read and
-    written; the report still gives every entry's outcome. Files are read
+    Every file reported as ingested is read and written. Folders run in path
+    order, and a later run replaces a table that an earlier one wrote. Files are read
     from ``location_prefix + path``; tables are stored below
     ``output_root/tables`` and the report at ``output_root/report``.
     """
     ensure_database(spark, database)
     root = output_root.rstrip("/")
     report = write_table(plan_folder_ingest(listing), f"{root}/report")
-    # The ingest list is one row per table name: file listing metadata only.
-    winners = (report.where(F.col("status") == "ingested")
+    # One row per file: listing metadata only.
+    files = (report.where(F.col("status") == "ingested")
                .select("table_name", "folder", "path", "ext").collect())
-    last: dict[str, tuple] = {}
-    for r in sorted(winners, key=lambda r: (r.folder, r.path)):
-        last[r.table_name.lower()] = (r.table_name, r.path, r.ext)
-    for table, path, ext in sorted(last.values()):
-        ingest_file(spark, location_prefix + path, table, f"{root}/tables", database, file_type=ext)
+    for r in sorted(files, key=lambda r: (r.folder, r.path)):
+        ingest_file(spark, location_prefix + r.path, r.table_name, f"{root}/tables", database, file_type=r.ext)
     return report.select("folder", "path", "name", "table_name", "status", "row_count")
 
 
+def inferred_columns(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Inferred columns of CSV files: (path, position, column_name, data_type, rows).
+
+    ``files`` maps the path to report to the one to read. Each file is read with
+    its own header and types, several at a time; only these reach the Spark
+    driver. A file with no columns has no rows here.
+    """
+    def columns(path: str) -> list[tuple]:
+        data = read_file(spark, files[path])
+        rows = data.count()
+        return [(path, k, f.name, f.dataType.simpleString(), rows) for k, f in enumerate(data.schema.fields, 1)]
+
+    with ThreadPoolExecutor(8) as pool:
+        found = [row for rows in pool.map(columns, sorted(files)) for row in rows]
+    return spark.createDataFrame(found, "path string, position int, column_name string, data_type string, rows long")
+
+
 def replace_table_each(spark: SparkSession, paths: list[str], table: str, output_root: str,
                        database: str, infer_schema: bool = True) -> DataFrame:
     """Ingest the files one after another into one table, each replacing all rows and columns.
@@ -111,5 +127,5 @@ def replace_table_each(spark: SparkSession, paths: list[str], table: str, output
     return result
 
 
-__all__ = ["KNOWN_FORMATS", "read_file", "ingest_file", "plan_folder_ingest", "ingest_folders",
+__all__ = ["KNOWN_FORMATS", "read_file", "ingest_file", "inferred_columns", "plan_folder_ingest", "ingest_folders",
            "replace_table_each"]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from huddle.operators.merge import merge_by_key, read_merged
+from huddle.operators.merge import merge_by_key, read_merged, stored
 from huddle.operators.topk import top_k_per_group
 
 
@@ -107,11 +107,11 @@ def team_top_k_stream(spark: SparkSession, source: str, teams: DataFrame, result
         fresh = batch.select("line_id", "player_id", "player_name", "team_id", "rushing_yards").join(
             teams.select("team_id", "team_short"), "team_id").select(*cols)
         candidates = top_k_per_group(fresh, ["team_short"], order, k).select(*cols)
-        if batch_id > 0:
-            try:
-                candidates = candidates.unionByName(latest_result(spark, result).select(*cols))
-            except Exception:
-                pass
+        earlier = stored(spark, result)
+        if earlier is not None:     # a replayed batch must not meet its own snapshot
+            earlier = earlier.where(F.col("batch_id") < batch_id)
+            newest = earlier.agg(F.max("batch_id")).first()[0]
+            candidates = candidates.unionByName(earlier.where(F.col("batch_id") == newest).select(*cols))
         (top_k_per_group(candidates, ["team_short"], order, k)
          .select("team_short", "rank", "line_id", "player_id", "player_name", "rushing_yards")
          .write.mode("overwrite").parquet(f"{result}/batch_id={batch_id}"))

@@ -148,3 +148,21 @@ def test_ingest_file_can_name_a_view(spark):
     assert table.count() == 2
     assert spark.table("latest_drop").count() == 2
     assert spark.sql("SELECT team_short FROM view_test.team_lookup WHERE team_id = 2").first()[0] == "BBB"
+
+
+def test_csv_records_in_both_readers(spark, tmp_path):
+    from huddle.functions.csvtext import fields
+    from pyspark.sql import functions as F
+    long = "x" * 200_000
+    cases = {',x,y': [None, "x", "y"], '"",b': [None, "b"], '"say ""hi"", you",2': ['say "hi", you', "2"], f'"{long}",1': [long, "1"],
+             ",": [None, None], "a": ["a"]}
+    df = spark.createDataFrame([(r,) for r in cases], "r string").select("r", fields(F.col("r")).alias("f"))
+    assert {r.r: r.f for r in df.collect()} == cases
+    (tmp_path / "a.csv").write_text('t,n\n"say ""hi"", you",2\n')
+    assert [tuple(r) for r in ingest.read_file(spark, str(tmp_path / "a.csv")).collect()] == [('say "hi", you', 2)]
+    typed = ingest.read_file(spark, str(tmp_path / "a.csv"), schema="t string, n string")
+    assert typed.first().n == "2"
+    (tmp_path / "b.csv").write_text("only,header\n")
+    found = ingest.inferred_columns(spark, {"b": str(tmp_path / "b.csv"), "a": str(tmp_path / "a.csv")}).collect()
+    assert [(r.path, r.column_name, r.data_type, r.rows) for r in found] == [
+        ("a", "t", "string", 1), ("a", "n", "int", 1), ("b", "only", "string", 0), ("b", "header", "string", 0)]

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -70,3 +71,30 @@ def test_dedup_stream_emits_each_line_once_across_restart(spark):
     out = spark.read.parquet(sink)
     assert out.count() == df.select("line_id").distinct().count()
     assert out.groupBy("line_id").count().where("count > 1").count() == 0
+
+
+def test_merge_raises_what_it_cannot_read(spark, tmp_path):
+    target = tmp_path / "table"
+    target.mkdir()
+    (target / "part-0.parquet").write_text("not a Parquet file")     # deliberately damaged, made up for this test
+    batch = spark.createDataFrame([(1, 1)], "k int, at int")
+    with pytest.raises(Exception):
+        merge_by_key(batch, str(target), ["k"], ["at"], buckets=2)
+    assert (target / "part-0.parquet").read_text() == "not a Parquet file"
+
+
+def test_top_k_stream_replays_its_last_batch(spark):
+    root, src, pieces, df = _feed(spark, "player", 3)
+    teams = read_table(spark, data_dir("sf0.001"), "team_lookup")
+    result, checkpoint = os.path.join(root, "top"), os.path.join(root, "ckpt")
+    for p in pieces:
+        p.coalesce(1).write.mode("append").parquet(src)
+        jobs.team_top_k_stream(spark, src, teams, result, checkpoint)
+    before = sorted(map(str, jobs.latest_result(spark, result).collect()))
+    commits = os.path.join(checkpoint, "progress", "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    jobs.team_top_k_stream(spark, src, teams, result, checkpoint)
+    assert sorted(map(str, jobs.latest_result(spark, result).collect())) == before
