@@ -18,7 +18,8 @@ from huddle.sources.tables import read_table
 
 SAMPLE = 10_000         # vectors, about, that the rotations are learned from
 ROTATIONS = 4           # each gives one bit per dimension
-WITHIN = 0.06           # share of a block's codes that a query's radius must reach
+WITHIN = 0.06           # share of a block's codes that a query's radius must reach,
+LEAST = 200             # and their number
 ROWS, QUERIES = 50_000, 10_000      # vectors and queries of a block, about
 
 
@@ -46,7 +47,7 @@ def nearest(queries: pd.DataFrame, rows: pd.DataFrame, rotations: np.ndarray, k:
     norms, own = np.sqrt((vectors * vectors).sum(axis=1)), codes(vectors, rotations)
     asked = np.stack(queries["vector"].to_numpy()).astype(np.float64)
     out = []
-    least = min(len(ids), k + 1 + int(WITHIN * len(ids)))       # one may be the query itself
+    least = min(len(ids), k + 1 + max(LEAST, int(WITHIN * len(ids))))       # one may be the query itself
     for query, vector, code in zip(queries["id"], asked, codes(asked, rotations)):
         distance = np.bitwise_count(own ^ code).sum(axis=1, dtype=np.int16)
         near = np.flatnonzero(distance <= np.partition(distance, least - 1)[least - 1])
