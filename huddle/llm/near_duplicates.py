@@ -235,7 +235,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = (texts.join(clusters.select("node"), "node", "left_semi")
             .mapInPandas(lambda frames: _sets(frames, words), "node long, hashes binary"))
     links = _in_blocks(sets.join(clusters.join(sizes, "root"), "node"), ["root"], _linked_by_set(percent))
-    labels = connected_components(links.unionByName(copies), scratch)
+    labels = scratch.stage(connected_components(links.unionByName(copies), scratch))
+    scratch.keep(rows, labels)
 
     component = F.coalesce("root", "node")
     return (rows.join(labels, "node", "left")

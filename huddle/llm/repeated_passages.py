@@ -30,15 +30,15 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def sentence_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of a UTF-8 text: first and last byte of each (the end exclusive), and two hashes.
+def sentence_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of a UTF-8 text: first and last byte of each (the end exclusive), and hash.
 
     A text with fewer sentences or words than a run needs has none.
     """
     starts, ends = word_bounds(data)
     n = len(starts)
     if n < WORDS:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     hashes, codes = mixed(word_hashes(data.split())), np.frombuffer(data, np.uint8)
     lines = np.cumsum(codes == 10)
     last = np.isin(codes[ends - 1], np.frombuffer(b".!?", np.uint8))
@@ -58,30 +58,24 @@ def sentence_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
     powers = np.cumprod(np.append(np.uint64(1), np.full(n, _BASE)))
     inverse = np.cumprod(np.append(np.uint64(1), np.full(n, _INVERSE)))
-    out = []
-    for values in (hashes, mixed(hashes)):
-        sums = np.append(np.uint64(0), np.cumsum(values * powers[:n]))
-        out.append(mixed((sums[end_word] - sums[first_word]) * inverse[first_word] + (end_word - first_word).astype(np.uint64)))
-    return starts[first_word], np.append(starts, len(data))[end_word], out[0], out[1]
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:n]))
+    run = mixed((sums[end_word] - sums[first_word]) * inverse[first_word] + (end_word - first_word).astype(np.uint64))
+    return starts[first_word], np.append(starts, len(data))[end_word], run
 
 
 def _runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        nodes, runs, checks = [], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+        nodes, runs = [], [np.empty(0, np.uint64)]
         for text in frame["text"]:
-            _, _, run, check = sentence_runs((text or "").encode())
-            run, at = np.unique(run, return_index=True)
-            nodes.append(len(run))
-            runs.append(run)
-            checks.append(check[at])
+            runs.append(np.unique(sentence_runs((text or "").encode())[2]))
+            nodes.append(len(runs[-1]))
         yield pd.DataFrame({"node": np.repeat(frame["node"].to_numpy(), nodes),
-                            "run": np.concatenate(runs).view(np.int64),
-                            "check": np.concatenate(checks).astype(np.uint32).view(np.int32)})
+                            "run": np.concatenate(runs).view(np.int64)})
 
 
 def removed_bytes(data: bytes, known: np.ndarray) -> list[tuple[int, int]]:
     """Byte ranges of ``data`` that lie in a run of ``known``, or in one found further up."""
-    start, end, run, _ = sentence_runs(data)
+    start, end, run = sentence_runs(data)
     repeated = np.ones(len(run), bool)
     repeated[np.unique(run, return_index=True)[1]] = False
     repeated |= np.isin(run, known)
@@ -118,17 +112,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "repeated-passages")
     rows = docs.select(F.struct("*").alias("row"), node_id().alias("node"), "text")
-    runs = scratch.stage(rows.select("node", "text").mapInPandas(_runs, "node long, run long, check int"))
-    firsts = (runs.groupBy("run", "check").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-              .where("first < last").select("run", "check", "first"))
-    known = (runs.join(firsts, ["run", "check"]).where("node > first")
-             .groupBy("node").agg(F.collect_set("run").alias("known")))
+    runs = scratch.stage(rows.select("node", "text").mapInPandas(_runs, "node long, run long"))
+    firsts = (runs.groupBy("run").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+              .where("first < last").select("run", "first"))
+    known = scratch.stage(runs.join(firsts, "run").where("node > first")
+                          .groupBy("node").agg(F.collect_set("run").alias("known")))
+    scratch.keep(known)
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
     def clean(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_cleaned(t, k) for t, k in zip(texts, known)], columns=["text", "removed"])
 
-    cleaned = rows.join(known, "node", "left").select("row", clean("text", "known").alias("new"))
+    # Declared as not deterministic, or a later filter on the result would run it twice.
+    cleaned = rows.join(known, "node", "left").select("row", clean.asNondeterministic()("text", "known").alias("new"))
     return cleaned.select(*(F.col("new.text").alias(c) if c.lower() == "text" else F.col("row")[c].alias(c)
                             for c in docs.columns if c.lower() != "removed"), "new.removed")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,13 +21,21 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.folder = run_dir(spark, job)
-        self._count = 0
+        self._tables: dict[str, DataFrame] = {}
 
     def stage(self, df: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{self._count}"
-        self._count += 1
+        path = f"{self.folder}/{uuid.uuid4().hex}"
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        self._tables[path] = self.spark.read.schema(df.schema).parquet(path)
+        return self._tables[path]
+
+    def keep(self, *tables: DataFrame) -> None:
+        """Delete the tables staged here so far, but for ``tables``."""
+        for path, table in list(self._tables.items()):
+            if not any(table is t for t in tables):
+                place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+                del self._tables[path]
 
 
 def slices(spark: SparkSession) -> int:
