@@ -9,7 +9,7 @@ only the fitted tree (at most 2^depth leaves) reaches the Spark driver.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -85,7 +85,6 @@ class Node:
     left: "Node | None" = None
     right: "Node | None" = None
     leaf_index: int | None = None
-    leaves: list["Node"] = field(default_factory=list)
 
     @property
     def is_leaf(self) -> bool:
@@ -144,51 +143,3 @@ def leaf_rules(root: Node, features=FEATURES) -> list[tuple[int, str, float, int
 
     walk(root, [])
     return out
-
-
-def leaf_ancestors(root: Node, depth: int) -> dict[int, int]:
-    """Map each leaf index to the node id that stands for it when the tree is cut at ``depth``.
-
-    Node ids are assigned in preorder; a leaf above the cut maps to itself.
-    """
-    mapping: dict[int, int] = {}
-    next_id = [0]
-
-    def walk(node: Node, level: int, owner: int | None):
-        nid = next_id[0]
-        next_id[0] += 1
-        cut_here = owner if owner is not None else (nid if level == depth else None)
-        if node.is_leaf:
-            mapping[node.leaf_index] = cut_here if cut_here is not None else nid
-            return
-        walk(node.left, level + 1, cut_here)
-        walk(node.right, level + 1, cut_here)
-
-    walk(root, 0, None)
-    return mapping
-
-
-def pruned_leaves(root: Node, depth: int, stats: dict[int, tuple[float, float]]) -> int:
-    """Leaves of the tree cut at ``depth`` after merging equal-valued sibling leaves.
-
-    ``stats`` maps leaf index to (rows, label sum) over the training rows;
-    a node's value is its rows' mean label, as MLlib computes it, and
-    sibling leaves with equal values merge, as MLlib's pruning does.
-    """
-
-    def walk(node: Node, level: int):
-        # returns (is_leaf, value, leaves, rows, label_sum)
-        if node.is_leaf:
-            n, s = stats.get(node.leaf_index, (0.0, 0.0))
-            return True, node.prediction, 1, n, s
-        lt = walk(node.left, level + 1)
-        rt = walk(node.right, level + 1)
-        n, s = lt[3] + rt[3], lt[4] + rt[4]
-        value = s / n if n else 0.0
-        if level >= depth:
-            return True, value, 1, n, s
-        if lt[0] and rt[0] and lt[1] == rt[1]:
-            return True, value, 1, n, s
-        return False, value, lt[2] + rt[2], n, s
-
-    return walk(root, 0)[2]

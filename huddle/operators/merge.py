@@ -1,61 +1,97 @@
 """Keyed merge into a Parquet table: update or insert rows by key, batch by batch.
 
-The target is partitioned into ``buckets`` hash buckets of the key. A batch
-reads only the buckets it touches, keeps the winning row per key among the
-stored and the new rows, stages the result, and replaces exactly those
-bucket partitions (dynamic partition overwrite). Applying a batch twice
-gives the same table, so a rerun or a replay after a failure is safe.
+The table is split into parts by an integer expression over the key. If that
+follows time, such as the month of a game, a delivery touches few parts. A merge
+reads the parts it touches, keeps the winning row per key among stored and new
+ones, and writes these parts once, to a new folder beside the earlier ones. Its
+last step adds a list of where each part now lies. Readers follow the newest
+list, so a stop at any moment leaves the table as it was before the merge or
+after it, and applying a batch twice gives the same table.
+
+One merge may run at a time. Folders that the newest list doesn't name are left
+for readers that still use them; they can be removed later.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from huddle.operators.latest import first_per_key, latest_per_key
 
-BUCKET = "bucket"
-
-
-def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+PART = "table_part"
+_LIST = "part long, location string, columns string, merge long"
 
 
-def stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The table at ``path``, or None if nothing is there; any other read error is raised."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def merge_by_key(batch: DataFrame, target: str, keys: list[str], order: list[str],
-                 keep: str = "latest", buckets: int = 64, staging_root: str | None = None) -> None:
+def _newest_list(spark: SparkSession, target: str) -> tuple[int, dict[int, str], StructType | None]:
+    """Number of the last finished merge, the folder of each part after it, and the table's columns."""
+    lists = stored(spark, f"{target}/lists", _LIST)
+    number = lists.agg(F.max("merge")).first()[0] if lists is not None else None
+    if number is None:
+        return 0, {}, None
+    rows = lists.where(F.col("merge") == number).collect()      # one per part
+    return number, {r.part: r.location for r in rows if r.part is not None}, StructType.fromJson(json.loads(rows[0].columns))
+
+
+def part_locations(spark: SparkSession, target: str) -> dict[int, str]:
+    """The folder, relative to ``target``, that holds each part of the table."""
+    return _newest_list(spark, target)[1]
+
+
+def _read(spark: SparkSession, target: str, locations: list[str], columns: StructType) -> DataFrame:
+    if not locations:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(*[f"{target}/{x}" for x in locations])
+
+
+def merge_by_key(batch: DataFrame, target: str, keys: list[str], order: list[str], part: str,
+                 keep: str = "latest") -> None:
     """Merge ``batch`` into the table at ``target``, one row per key.
 
     keep="latest" keeps the row with the greatest ``order`` values (a newer
     delivery replaces an older one, an older one changes nothing);
-    keep="first" keeps the smallest.
+    keep="first" keeps the smallest. ``part`` is an SQL expression over ``keys``
+    that gives an integer; it must stay the same for a table. Rows for which it
+    is null share a part.
     """
     spark = batch.sparkSession
     pick = latest_per_key if keep == "latest" else first_per_key
-    incoming = _bucketed(pick(batch, keys, order), keys, buckets)
-    current = stored(spark, target)
-    if current is not None:
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` ids
-        merged = pick(current.where(F.col(BUCKET).isin(touched)).unionByName(incoming), keys + [BUCKET], order)
-    else:
-        merged = incoming
-    staging = f"{staging_root or target + '-staging'}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
+    number, locations, columns = _newest_list(spark, target)
+    part_of = F.coalesce(F.expr(part).cast("long"), F.lit(-1))
+    touched = [r[0] for r in batch.select(part_of).distinct().collect()]
+    rows = batch
+    if columns is not None:
+        rows = _read(spark, target, [locations[p] for p in touched if p in locations], columns).unionByName(batch)
+    folder = f"files/{uuid.uuid4().hex}"
+    if touched:
+        # Rebalanced, so that a part has few files and a large part many tasks.
+        (pick(rows, keys, order).withColumn(PART, part_of).hint("rebalance", PART)
+         .write.partitionBy(PART).parquet(f"{target}/{folder}"))
+    locations |= {p: f"{folder}/{PART}={p}" for p in touched}
+    listed = [(p, location, rows.schema.json()) for p, location in sorted(locations.items())]
+    # One file, which appears at once or not at all.
+    (spark.createDataFrame(listed or [(None, None, rows.schema.json())], "part long, location string, columns string")
+     .coalesce(1).write.mode("overwrite").parquet(f"{target}/lists/merge={number + 1}"))
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BUCKET)
+    """The table as the last finished merge left it."""
+    _, locations, columns = _newest_list(spark, target)
+    if columns is None:
+        raise ValueError(f"no merge into {target} has finished")
+    return _read(spark, target, list(locations.values()), columns)

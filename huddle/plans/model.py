@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,90 +157,48 @@ def holdout_season_evaluation(spark: SparkSession, folder: str) -> DataFrame:
                  F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col("base"), 2))).alias("baseline_rmse")))
 
 
-# ----------------------------------------------------- depth sweep and CV
-#
-# A tree grown greedily to depth D and cut at depth d is the tree grown to
-# depth d: split candidates come from the same seeded sample, and every
-# split decision above depth d sees the same rows. So one deep fit per
-# training set yields every shallower tree; the per-leaf label sums of the
-# deep tree give each cut tree's predictions and errors exactly.
+def tree_depth_sweep(spark: SparkSession, folder: str, max_depth: int = 10, parallelism: int = 4) -> DataFrame:
+    """Training RMSE and leaf count of the win tree for every depth 1..max_depth, one tree trained for each."""
+    frame = trainable_rows(read_table(spark, folder, "game_stats"))
+    depths = range(1, max_depth + 1)
+    with ThreadPoolExecutor(parallelism) as pool:
+        models = list(pool.map(lambda depth: T.fit_win_tree(frame, depth=depth), depths))
+    # All trees score the rows in one pass.
+    scored = models[0].stages[0].transform(frame)
+    for depth, model in zip(depths, models):
+        scored = T.tree_stage(model).copy().setPredictionCol(f"depth_{depth}").transform(scored)
+    errors = scored.agg(*[_rmse(prediction=f"depth_{d}") for d in depths]).first()
+    return spark.createDataFrame([(d, T.leaf_count(m), e) for d, m, e in zip(depths, models, errors)],
+                                 "depth int, leaves int, rmse double")
+
+
+def cross_validate(frame: DataFrame, fold: str, depths=(3, 5, 7, 10), parallelism: int = 4) -> CrossValidatorModel:
+    """Grid search over tree depths: a tree per depth and fold, then the best depth trained on all rows.
+
+    ``fold`` names an integer column; rows of a value are held out together.
+    The result's ``bestModel`` is a pipeline to save or score with, its
+    ``avgMetrics`` the mean RMSE of each depth, in ascending order of depth.
+    """
+    folds = sorted(r[0] for r in frame.select(fold).distinct().collect())
+    if len(folds) < 2:
+        raise ValueError("cross-validation needs rows in two folds at least")
+    numbered = frame.withColumn(fold, F.array_position(F.array(*map(F.lit, folds)), F.col(fold)).cast("int") - 1)
+    pipeline = T.win_tree_pipeline()
+    grid = ParamGridBuilder().addGrid(pipeline.getStages()[-1].maxDepth, sorted(depths)).build()
+    search = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, numFolds=len(folds), foldCol=fold,
+                            evaluator=RegressionEvaluator(labelCol=LABEL, metricName="rmse"), parallelism=parallelism)
+    return search.fit(numbered)
 
-def _leaf_stats(model: PipelineModel, frame: DataFrame) -> DataFrame:
-    return (T.with_leaf(model, frame).groupBy("leaf")
-            .agg(F.count("*").alias("n"), F.sum(LABEL).alias("s")))
 
+def tree_depth_cv(spark: SparkSession, folder: str, depths=(3, 5, 7, 10), folds: int = 10) -> DataFrame:
+    """Cross-validated RMSE of the win tree per depth; the best model is saved by path.
 
-def tree_depth_sweep(spark: SparkSession, folder: str, max_depth: int = 10) -> DataFrame:
-    """Training RMSE and leaf count of the win tree for every depth 1..max_depth."""
-    frame = trainable_rows(read_table(spark, folder, "game_stats"))
-    model = T.fit_win_tree(frame, depth=max_depth)
-    root = T.tree_shape(model)
-    stats = {r.leaf: (float(r.n), float(r.s)) for r in _leaf_stats(model, frame).collect()}
-    total = sum(n for n, _ in stats.values())
-    rows = []
-    for d in range(1, max_depth + 1):
-        groups: dict[int, list[float]] = {}
-        for leaf, node in T.leaf_ancestors(root, d).items():
-            n, s = stats.get(leaf, (0.0, 0.0))
-            g = groups.setdefault(node, [0.0, 0.0])
-            g[0] += n
-            g[1] += s
-        # Labels are 0/1, so the squared error of a node predicting its mean
-        # is s - s^2 / n.
-        sse = sum(s - s * s / n for n, s in groups.values() if n)
-        rows.append((d, T.pruned_leaves(root, d, stats), math.sqrt(max(sse, 0.0) / total)))
-    return spark.createDataFrame(rows, "depth int, leaves int, rmse double")
-
-
-def tree_depth_cv(spark: SparkSession, folder: str, depths=(3, 5, 7, 10), folds: int = 10,
-                  parallelism: int = 4) -> DataFrame:
-    """k-fold cross-validated RMSE of the win tree per depth; folds are stat_id mod k.
-
-    The fold models are fitted concurrently (``parallelism`` Spark jobs at a
-    time); each fit is itself distributed over the cluster.
+    Folds are stat_id mod ``folds``, so copies of a row are held out together.
     """
     frame = (trainable_rows(read_table(spark, folder, "game_stats"), "stat_id")
-             .withColumn("fold", F.pmod(F.col("stat_id"), F.lit(folds)).cast("int"))
-             .drop("stat_id"))
-    deepest = max(depths)
-
-    def fit(k: int):
-        return T.fit_win_tree(frame.where(F.col("fold") != k), depth=deepest)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        models = list(pool.map(fit, range(folds)))
-    # One pass per fold model over all rows; training and held-out sums per leaf.
-    parts = [T.with_leaf(m, frame).select(F.lit(k).alias("k"), "fold", "leaf", LABEL)
-             for k, m in enumerate(models)]
-    unioned = parts[0]
-    for p in parts[1:]:
-        unioned = unioned.unionByName(p)
-    train = F.col("fold") != F.col("k")
-    y = F.col(LABEL)
-    stats = (unioned.groupBy("k", "leaf").agg(
-        F.sum(F.when(train, 1).otherwise(0)).alias("tn"), F.sum(F.when(train, y).otherwise(0)).alias("ts"),
-        F.sum(F.when(train, 0).otherwise(1)).alias("hn"), F.sum(F.when(train, 0).otherwise(y)).alias("hs"))
-        .collect())
-    by_model: dict[int, dict[int, tuple]] = {}
-    for r in stats:
-        by_model.setdefault(r.k, {})[r.leaf] = (float(r.tn), float(r.ts), float(r.hn), float(r.hs))
-    results = []
-    for d in depths:
-        fold_rmse = []
-        for k, m in enumerate(models):
-            groups: dict[int, list[float]] = {}
-            for leaf, node in T.leaf_ancestors(T.tree_shape(m), d).items():
-                tn, ts, hn, hs = by_model[k].get(leaf, (0.0, 0.0, 0.0, 0.0))
-                g = groups.setdefault(node, [0.0, 0.0, 0.0, 0.0])
-                for i, v in enumerate((tn, ts, hn, hs)):
-                    g[i] += v
-            sse = held = 0.0
-            for tn, ts, hn, hs in groups.values():
-                p = ts / tn if tn else 0.0
-                sse += hs - 2 * p * hs + hn * p * p
-                held += hn
-            fold_rmse.append(math.sqrt(max(sse, 0.0) / held) if held else 0.0)
-        results.append((d, sum(fold_rmse) / len(fold_rmse)))
-    best = min(results, key=lambda r: (r[1], r[0]))[0]
-    return spark.createDataFrame([(d, v, d == best) for d, v in results],
+             .withColumn("fold", F.pmod(F.col("stat_id"), F.lit(folds)).cast("int")).drop("stat_id"))
+    found = cross_validate(frame, "fold", depths)
+    T.save_model(found.bestModel, f"{run_dir(spark, 'tree_depth_cv')}/best-model")
+    best = T.tree_stage(found.bestModel).getMaxDepth()
+    return spark.createDataFrame([(d, float(v), d == best) for d, v in zip(sorted(depths), found.avgMetrics)],
                                  "depth int, mean_rmse double, best boolean")

@@ -19,10 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from huddle.operators.merge import merge_by_key, read_merged, stored
 from huddle.operators.topk import top_k_per_group
 
+FILES_PER_BATCH = 1000
+GAME_MONTH = "game_id div 100000000"    # game ids begin with the date, as yyyymmdd, before six digits
+
 
 def read_feed(spark: SparkSession, source: str, fmt: str = "parquet", schema=None,
-              files_per_batch: int = 1, **options) -> DataFrame:
-    """A folder of delivered files as a stream, a few files per micro-batch."""
+              files_per_batch: int = FILES_PER_BATCH, **options) -> DataFrame:
+    """A folder of delivered files as a stream, at most ``files_per_batch`` per micro-batch."""
     reader = spark.readStream.format(fmt).option("maxFilesPerTrigger", files_per_batch)
     for k, v in options.items():
         reader = reader.option(k, v)
@@ -42,31 +45,32 @@ def _run(writer, once: bool) -> StreamingQuery:
 
 def upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                   keys=("game_id", "home_away"), order=("loaded_at", "stat_id"),
-                  buckets: int = 64, once: bool = True) -> StreamingQuery:
-    """Upsert team-game deliveries into a current table keyed by ``keys``.
+                  part: str = GAME_MONTH, files_per_batch: int = FILES_PER_BATCH, once: bool = True) -> StreamingQuery:
+    """Upsert team-game deliveries into a current table keyed by ``keys`` and split by ``part``.
 
     A delivery replaces the stored row only when it is newer by ``order``,
     so arrival order does not matter and a stale resend changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, target, list(keys), list(order), "latest", buckets, f"{checkpoint}/staging")
+        merge_by_key(batch, target, list(keys), list(order), part)
 
-    writer = (read_feed(spark, source).writeStream.foreachBatch(merge)
+    writer = (read_feed(spark, source, files_per_batch=files_per_batch).writeStream.foreachBatch(merge)
               .option("checkpointLocation", f"{checkpoint}/progress"))
     return _run(writer, once)
 
 
 def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                 key: str = "line_id", once: bool = True) -> StreamingQuery:
+                 key: str = "line_id", files_per_batch: int = FILES_PER_BATCH, once: bool = True) -> StreamingQuery:
     """Emit each feed line once: the set of seen keys lives in the state store."""
-    deduped = read_feed(spark, source).dropDuplicates([key])
+    deduped = read_feed(spark, source, files_per_batch=files_per_batch).dropDuplicates([key])
     writer = (deduped.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     return _run(writer, once)
 
 
 def first_delivery_points_stream(spark: SparkSession, source: str, target: str, result: str,
-                                 checkpoint: str, buckets: int = 64, once: bool = True) -> StreamingQuery:
+                                 checkpoint: str, part: str = GAME_MONTH,
+                                 files_per_batch: int = FILES_PER_BATCH, once: bool = True) -> StreamingQuery:
     """Running average points per team over each team-game's first delivery.
 
     Each micro-batch merges first deliveries by (game_id, home_away), then
@@ -74,14 +78,13 @@ def first_delivery_points_stream(spark: SparkSession, source: str, target: str,
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         slim = batch.select("game_id", "home_away", "loaded_at", "stat_id", "team_id", "points_scored")
-        merge_by_key(slim, target, ["game_id", "home_away"], ["loaded_at", "stat_id"], "first", buckets,
-                     f"{checkpoint}/staging")
+        merge_by_key(slim, target, ["game_id", "home_away"], ["loaded_at", "stat_id"], part, "first")
         firsts = read_merged(spark, target).where(
             F.col("team_id").isNotNull() & F.col("points_scored").isNotNull())
         (firsts.groupBy("team_id").agg(F.count("*").alias("games"), F.avg("points_scored").alias("avg_points"))
          .write.mode("overwrite").parquet(f"{result}/batch_id={batch_id}"))
 
-    writer = (read_feed(spark, source).writeStream.foreachBatch(update)
+    writer = (read_feed(spark, source, files_per_batch=files_per_batch).writeStream.foreachBatch(update)
               .option("checkpointLocation", f"{checkpoint}/progress"))
     return _run(writer, once)
 
@@ -94,7 +97,7 @@ def latest_result(spark: SparkSession, result: str) -> DataFrame:
 
 
 def team_top_k_stream(spark: SparkSession, source: str, teams: DataFrame, result: str, checkpoint: str,
-                      k: int = 20, once: bool = True) -> StreamingQuery:
+                      k: int = 20, files_per_batch: int = FILES_PER_BATCH, once: bool = True) -> StreamingQuery:
     """Keep each team code's k best rushing player-games as lines stream in.
 
     The kept set is at most k rows per team code, so each micro-batch merges
@@ -116,20 +119,22 @@ def team_top_k_stream(spark: SparkSession, source: str, teams: DataFrame, result
          .select("team_short", "rank", "line_id", "player_id", "player_name", "rushing_yards")
          .write.mode("overwrite").parquet(f"{result}/batch_id={batch_id}"))
 
-    writer = (read_feed(spark, source).writeStream.foreachBatch(update)
+    writer = (read_feed(spark, source, files_per_batch=files_per_batch).writeStream.foreachBatch(update)
               .option("checkpointLocation", f"{checkpoint}/progress"))
     return _run(writer, once)
 
 
 def weekly_points_watermarked_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                                     lateness: str = "14 days", once: bool = True) -> StreamingQuery:
+                                     lateness: str = "14 days", files_per_batch: int = 1,
+                                     once: bool = True) -> StreamingQuery:
     """Average points per game week with a watermark on the game date.
 
     Each team-game counts once (its first delivery within the watermark); a
     week's row is emitted when the watermark passes the week's end, and
-    deliveries for weeks already closed are dropped as too late.
+    deliveries for weeks already closed are dropped as too late. The watermark
+    moves between micro-batches, so small ones tell late deliveries apart best.
     """
-    feed = (read_feed(spark, source)
+    feed = (read_feed(spark, source, files_per_batch=files_per_batch)
             .withColumn("game_ts", F.col("game_date").cast("timestamp"))
             .withWatermark("game_ts", lateness)
             .dropDuplicatesWithinWatermark(["game_id", "home_away"])
@@ -144,11 +149,12 @@ def weekly_points_watermarked_stream(spark: SparkSession, source: str, sink: str
 
 
 def request_scoring_stream(spark: SparkSession, source: str, model: PipelineModel, sink: str,
-                           checkpoint: str, once: bool = True) -> StreamingQuery:
+                           checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
+                           once: bool = True) -> StreamingQuery:
     """Score requests as they arrive; each request id once, bad ones as error rows."""
     from huddle.plans.requests import score_requests
 
-    reqs = read_feed(spark, source).select("request_id", "body").dropDuplicates(["request_id"])
+    reqs = read_feed(spark, source, files_per_batch=files_per_batch).select("request_id", "body").dropDuplicates(["request_id"])
 
     def score(batch: DataFrame, batch_id: int) -> None:
         (score_requests(model, batch).withColumn("batch_id", F.lit(batch_id))

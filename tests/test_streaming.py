@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from huddle.operators.merge import merge_by_key, read_merged
+from huddle.operators.merge import merge_by_key, part_locations, read_merged
 from huddle.sources.tables import read_table
 from huddle.streaming import jobs
 from oracle import data_dir
@@ -36,9 +36,9 @@ def test_upsert_stream_survives_restart(spark):
     target, ckpt = os.path.join(root, "current"), os.path.join(root, "ckpt")
     for p in pieces[:2]:
         p.write.mode("append").parquet(src)
-    jobs.upsert_stream(spark, src, target, ckpt, buckets=4)
+    jobs.upsert_stream(spark, src, target, ckpt)
     pieces[2].write.mode("append").parquet(src)
-    jobs.upsert_stream(spark, src, target, ckpt, buckets=4)  # restart: only the new file
+    jobs.upsert_stream(spark, src, target, ckpt)  # restart: only the new file
     got = read_merged(spark, target)
     latest = Window.partitionBy("game_id", "home_away").orderBy(F.desc("loaded_at"), F.desc("stat_id"))
     want = df.withColumn("r", F.row_number().over(latest)).where("r = 1").drop("r")
@@ -50,10 +50,10 @@ def test_merge_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="merge-")
     df = read_table(spark, data_dir("odd"), "game_stats")
     target = os.path.join(root, "t")
-    merge_by_key(df, target, ["game_id", "home_away"], ["loaded_at", "stat_id"], buckets=4)
+    merge_by_key(df, target, ["game_id", "home_away"], ["loaded_at", "stat_id"], jobs.GAME_MONTH)
     once = read_merged(spark, target).cache()
     assert once.count() == df.select("game_id", "home_away").distinct().count()
-    merge_by_key(df, target, ["game_id", "home_away"], ["loaded_at", "stat_id"], buckets=4)
+    merge_by_key(df, target, ["game_id", "home_away"], ["loaded_at", "stat_id"], jobs.GAME_MONTH)
     twice = read_merged(spark, target)
     assert twice.count() == once.count()
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
@@ -74,13 +74,69 @@ def test_dedup_stream_emits_each_line_once_across_restart(spark):
 
 
 def test_merge_raises_what_it_cannot_read(spark, tmp_path):
-    target = tmp_path / "table"
-    target.mkdir()
-    (target / "part-0.parquet").write_text("not a Parquet file")     # deliberately damaged, made up for this test
-    batch = spark.createDataFrame([(1, 1)], "k int, at int")
+    target, batch = str(tmp_path / "table"), spark.createDataFrame([(1, 1)], "k int, at int")
+    merge_by_key(batch, target, ["k"], ["at"], "k")
+    stored = tmp_path / "table" / part_locations(spark, target)[1]
+    for file in stored.iterdir():
+        file.write_text("not a Parquet file")       # deliberately damaged, made up for this test
     with pytest.raises(Exception):
-        merge_by_key(batch, str(target), ["k"], ["at"], buckets=2)
-    assert (target / "part-0.parquet").read_text() == "not a Parquet file"
+        merge_by_key(batch, target, ["k"], ["at"], "k")
+    assert part_locations(spark, target) == {1: str(stored.relative_to(target))}
+
+
+def test_merge_writes_only_the_parts_it_touches(spark, tmp_path):
+    target, columns = str(tmp_path / "table"), "k int, at int, x string"
+    merge_by_key(spark.createDataFrame([], columns), target, ["k"], ["at"], "k div 10")
+    assert read_merged(spark, target).collect() == []
+    merge_by_key(spark.createDataFrame([(1, 1, "a"), (11, 1, "b"), (12, 5, "c"), (None, 1, "d")], columns),
+                 target, ["k"], ["at"], "k div 10")
+    before = part_locations(spark, target)
+    merge_by_key(spark.createDataFrame([(11, 2, "new"), (12, 4, "late"), (25, 1, "e")], columns),
+                 target, ["k"], ["at"], "k div 10")
+    after = part_locations(spark, target)
+    assert {p for p in after if after[p] != before.get(p)} == {1, 2}
+    assert {tuple(r) for r in read_merged(spark, target).collect()} == {
+        (1, 1, "a"), (11, 2, "new"), (12, 5, "c"), (None, 1, "d"), (25, 1, "e")}
+
+
+def test_merge_stopped_before_its_last_step_changes_nothing(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "table")
+    merge_by_key(spark.createDataFrame([(1, 1), (2, 1)], "k int, at int"), target, ["k"], ["at"], "k")
+    batch = spark.createDataFrame([(1, 2), (3, 1)], "k int, at int")
+    with monkeypatch.context() as patch:
+        def stop(*args, **options):
+            raise KeyboardInterrupt
+        patch.setattr(type(spark), "createDataFrame", stop)     # the list of parts is built last
+        with pytest.raises(KeyboardInterrupt):
+            merge_by_key(batch, target, ["k"], ["at"], "k")
+    assert len(list((tmp_path / "table" / "files").iterdir())) == 2
+    assert sorted(map(tuple, read_merged(spark, target).collect())) == [(1, 1), (2, 1)]
+    merge_by_key(batch, target, ["k"], ["at"], "k")
+    assert sorted(map(tuple, read_merged(spark, target).collect())) == [(1, 2), (2, 1), (3, 1)]
+
+
+def _forget_last_commit(progress):
+    commits = os.path.join(progress, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_keyed_streams_replay_their_last_batch(spark):
+    root, src, pieces, df = _feed(spark, "game_stats", 2)
+    for p in pieces:
+        p.coalesce(1).write.mode("append").parquet(src)
+    current, firsts, result = (os.path.join(root, n) for n in ("current", "firsts", "result"))
+    run = [lambda: jobs.upsert_stream(spark, src, current, f"{root}/a", files_per_batch=1),
+           lambda: jobs.first_delivery_points_stream(spark, src, firsts, result, f"{root}/b", files_per_batch=1)]
+    read = [lambda: read_merged(spark, current), lambda: jobs.latest_result(spark, result)]
+    for start, table, checkpoint in zip(run, read, "ab"):
+        start()
+        before = sorted(map(str, table().collect()))
+        _forget_last_commit(f"{root}/{checkpoint}/progress")
+        start()
+        assert sorted(map(str, table().collect())) == before
 
 
 def test_top_k_stream_replays_its_last_batch(spark):
@@ -91,10 +147,6 @@ def test_top_k_stream_replays_its_last_batch(spark):
         p.coalesce(1).write.mode("append").parquet(src)
         jobs.team_top_k_stream(spark, src, teams, result, checkpoint)
     before = sorted(map(str, jobs.latest_result(spark, result).collect()))
-    commits = os.path.join(checkpoint, "progress", "commits")
-    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
-    for name in (last, f".{last}.crc"):
-        if os.path.exists(os.path.join(commits, name)):
-            os.remove(os.path.join(commits, name))
+    _forget_last_commit(os.path.join(checkpoint, "progress"))
     jobs.team_top_k_stream(spark, src, teams, result, checkpoint)
     assert sorted(map(str, jobs.latest_result(spark, result).collect())) == before
