@@ -8,19 +8,49 @@ namespace. Names are checked before anything is written.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from huddle.config import run_dir
 from huddle.sources.catalog import ensure_database, is_identifier, register_external_table
-from huddle.sources.landing import KNOWN_FORMATS, data_record_count, with_problems
+from huddle.sources.landing import KNOWN_FORMATS, data_record_count, extension, list_folder, with_problems
 from huddle.sources.store import write_table
 
 
-def read_file(spark: SparkSession, path: str, file_type: str = "csv", infer_schema: bool = True,
+FOLDER_FORMATS = (*KNOWN_FORMATS, "parquet", "orc")
+AT_ONCE = 8         # files read at the same time
+
+
+def _copy_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for source, target in zip(batch["source"], batch["target"]):
+            store, place = fs.FileSystem.from_uri(target)
+            store.create_dir(place.rsplit("/", 1)[0], recursive=True)
+            fs.copy_files(source, target)
+        yield batch
+
+
+def _visible(spark: SparkSession, path: str) -> str:
+    """``path``, or that of a copy if the name begins with an underscore: Spark's readers skip such files."""
+    name = path.rsplit("/", 1)[-1]
+    if not name.startswith("_") or "=" in name:
+        return path
+    copy = f"{run_dir(spark, 'renamed-files')}/file{name}"
+    pair = [re.sub("^(file:)?/+", "file:///", p) for p in (path, copy)]
+    spark.createDataFrame([pair], "source string, target string").mapInPandas(_copy_files, "source string, target string").collect()
+    return copy
+
+
+def read_file(spark: SparkSession, path: str | list[str], file_type: str = "csv", infer_schema: bool = True,
               header: bool = True, sep: str = ",", schema=None, mode: str = "PERMISSIVE") -> DataFrame:
-    """Read one landing file. CSV takes header, inference, separator and parse-mode switches;
+    """Read a landing file, or several with the same columns. CSV takes header, inference, separator and parse-mode switches;
     JSON is read as JSON lines; other Spark formats are read as they are."""
     fmt = file_type.lower()
     reader = spark.read.format(fmt)
@@ -30,7 +60,7 @@ def read_file(spark: SparkSession, path: str, file_type: str = "csv", infer_sche
         reader = (reader.option("header", str(header).lower())
                   .option("inferSchema", str(infer_schema).lower() if schema is None else "false")
                   .option("sep", sep).option("escape", '"').option("mode", mode))
-    return reader.load(path)
+    return reader.load([_visible(spark, p) for p in ([path] if isinstance(path, str) else path)])
 
 
 def ingest_file(spark: SparkSession, path: str, table: str, output_root: str, database: str,
@@ -52,15 +82,19 @@ def ingest_file(spark: SparkSession, path: str, table: str, output_root: str, da
     return spark.table(f"`{database}`.`{table}`")
 
 
-def plan_folder_ingest(listing: DataFrame) -> DataFrame:
+def plan_folder_ingest(listing: DataFrame, formats: tuple[str, ...] = KNOWN_FORMATS) -> DataFrame:
     """Decide the outcome of every listing entry, one folder per run.
 
-    status: skipped (not eligible, or neither csv nor json), error (invalid
-    table name, or a stem shared ignoring case with another csv/json entry
-    of the folder), blocked (other csv/json entries of a folder that holds
-    an error; nothing of that folder is written) or ingested.
+    status: skipped (not eligible, or of none of the ``formats``), error (invalid
+    table name, or a stem shared ignoring case with another such entry
+    of the folder), blocked (other such entries of a folder that holds
+    an error; nothing of that folder is written) or ingested. ``row_count`` is
+    null where the listing holds no text.
     """
-    checked = with_problems(listing).select("path", "stem", "ext", "known", "problems")
+    # Records are counted first, so that no text is shuffled.
+    counts = data_record_count(F.lower(extension())) if "content" in listing.columns else F.lit(None)
+    listing = listing.withColumn("records", counts).drop("content")
+    checked = with_problems(listing, formats).select("path", "stem", "ext", "known", "problems")
     decided = listing.join(checked, "path", "left")
     is_error = F.col("known") & (F.size(F.array_remove("problems", "unknown_format")) > 0)
     folder_has_error = F.max(F.when(is_error, 1).otherwise(0)).over(Window.partitionBy("folder"))
@@ -69,32 +103,46 @@ def plan_folder_ingest(listing: DataFrame) -> DataFrame:
               .when(folder_has_error == 1, "blocked")
               .otherwise("ingested"))
     out = decided.withColumn("status", status)
-    counts = data_record_count(F.col("ext")) if "content" in listing.columns else F.lit(None)
     return out.select("folder", "path", "name", F.col("stem").alias("table_name"), "status", "ext",
-                      F.when(F.col("status") == "ingested", counts).cast("bigint").alias("row_count"),
+                      F.when(F.col("status") == "ingested", F.col("records")).cast("bigint").alias("row_count"),
                       "modified_at" if "modified_at" in listing.columns else F.lit(None).alias("modified_at"))
 
 
-def ingest_folders(spark: SparkSession, listing: DataFrame, output_root: str, database: str,
-                   location_prefix: str = "") -> DataFrame:
-    """Ingest every eligible csv/json file of each listed folder; report each entry.
+def ingest_folders(spark: SparkSession, listing: DataFrame, output_root: str, database: str, location_prefix: str = "",
+                   formats: tuple[str, ...] = KNOWN_FORMATS, schemas: dict | None = None,
+                   mode: str = "PERMISSIVE") -> DataFrame:
+    """Ingest every eligible file of each listed folder; report each entry.
 
     Every file reported as ingested is read and written. Folders run in path
-    order, and a later run replaces a table that an earlier one wrote. Files are read
-    from ``location_prefix + path``; tables are stored below
-    ``output_root/tables`` and the report at ``output_root/report``.
+    order, a few files of each at a time, and a later run replaces a table that an
+    earlier one wrote. Files are read from ``location_prefix + path``; tables are
+    stored below ``output_root/tables`` and the report at ``output_root/report``.
+    ``schemas`` declares columns by table name; other tables have theirs inferred.
     """
     ensure_database(spark, database)
     root = output_root.rstrip("/")
-    report = write_table(plan_folder_ingest(listing), f"{root}/report")
+    report = write_table(plan_folder_ingest(listing, formats), f"{root}/report")
     # One row per file: listing metadata only.
     files = (report.where(F.col("status") == "ingested")
                .select("table_name", "folder", "path", "ext").collect())
-    for r in sorted(files, key=lambda r: (r.folder, r.path)):
-        ingest_file(spark, location_prefix + r.path, r.table_name, f"{root}/tables", database, file_type=r.ext)
+
+    def ingest(r) -> None:
+        ingest_file(spark, location_prefix + r.path, r.table_name, f"{root}/tables", database, file_type=r.ext,
+                    schema=(schemas or {}).get(r.table_name), mode=mode)
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        for _, entries in groupby(sorted(files, key=lambda r: (r.folder, r.path)), key=lambda r: r.folder):
+            list(pool.map(ingest, entries))
     return report.select("folder", "path", "name", "table_name", "status", "row_count")
 
 
+def ingest_folder(spark: SparkSession, folder: str, output_root: str, database: str, schemas: dict | None = None,
+                  mode: str = "PERMISSIVE") -> DataFrame:
+    """Turn each CSV, JSON, Parquet and ORC file that lies directly in ``folder`` into a table; report each entry."""
+    return ingest_folders(spark, list_folder(spark, folder), output_root, database, formats=FOLDER_FORMATS,
+                          schemas=schemas, mode=mode)
+
+
 def inferred_columns(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     """Inferred columns of CSV files: (path, position, column_name, data_type, rows).
 
@@ -107,7 +155,7 @@ def inferred_columns(spark: SparkSession, files: dict[str, str]) -> DataFrame:
         rows = data.count()
         return [(path, k, f.name, f.dataType.simpleString(), rows) for k, f in enumerate(data.schema.fields, 1)]
 
-    with ThreadPoolExecutor(8) as pool:
+    with ThreadPoolExecutor(AT_ONCE) as pool:
         found = [row for rows in pool.map(columns, sorted(files)) for row in rows]
     return spark.createDataFrame(found, "path string, position int, column_name string, data_type string, rows long")
 
@@ -128,4 +176,4 @@ def replace_table_each(spark: SparkSession, paths: list[str], table: str, output
 
 
 __all__ = ["KNOWN_FORMATS", "read_file", "ingest_file", "inferred_columns", "plan_folder_ingest", "ingest_folders",
-           "replace_table_each"]
+           "ingest_folder", "replace_table_each"]

@@ -173,7 +173,8 @@ def landing_csv_stream(spark: SparkSession, source: str, sink: str, checkpoint:
     Taken: non-empty files with exactly one dot, a csv extension (any case)
     and an identifier stem, from every sub-folder. The sink holds one
     partition per table name; records keep their source path, number and
-    fields named by the file's header.
+    fields named by the file's header. A file without records leaves one row with
+    a null record. Spark's file source skips names that begin with an underscore.
     """
     from huddle.functions.csvtext import fields, records
 
@@ -185,10 +186,10 @@ def landing_csv_stream(spark: SparkSession, source: str, sink: str, checkpoint:
     recs = records(F.col("value"))
     taken = (files.select(path.alias("source_path"), parts.alias("parts"), recs.alias("recs"))
              .where((F.size("parts") == 2) & (F.lower(F.col("parts")[1]) == "csv")
-                    & F.col("parts")[0].rlike(r"^[A-Za-z_][A-Za-z0-9_]*$") & (F.size("recs") > 0)))
+                    & F.col("parts")[0].rlike(r"^[A-Za-z_][A-Za-z0-9_]*$")))
     rows = taken.select(
         F.col("parts")[0].alias("table_name"), "source_path",
-        fields(F.element_at("recs", 1)).alias("header"),
+        fields(F.try_element_at("recs", F.lit(1))).alias("header"),
         F.posexplode_outer(F.slice("recs", 2, 1 << 30)).alias("pos", "line"))
     out = rows.select("table_name", "source_path", "header",
                       F.when(F.col("line").isNotNull(), F.col("pos") + 1).cast("int").alias("record"),

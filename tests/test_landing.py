@@ -3,6 +3,7 @@
 import csv
 import os
 import re
+import shutil
 import tempfile
 
 import duckdb
@@ -10,7 +11,7 @@ import pytest
 
 from huddle.plans import landing
 from huddle.sources import ingest
-from huddle.sources.landing import csv_long, list_files, ragged_records
+from huddle.sources.landing import csv_long, list_folder, ragged_records
 from oracle import assert_same, data_dir
 
 
@@ -131,14 +132,26 @@ def test_read_file_switches(spark):
     assert raw.columns == ["_c0", "_c1"] and raw.count() == 2
 
 
-def test_list_files_reads_real_folders(spark):
-    root = tempfile.mkdtemp(prefix="list-")
-    _write(root, "a/player.csv", "X\n1\n")
-    _write(root, "a/sub/more.csv", "X\n2\n")
-    listing = list_files(spark, root).collect()
-    names = sorted(r.name for r in listing)
-    assert names == ["more.csv", "player.csv"]
-    assert all(r.content.startswith("X") for r in listing)
+def test_ingest_folder_reads_every_format_by_path(spark):
+    root, out = tempfile.mkdtemp(prefix="folder-"), tempfile.mkdtemp(prefix="folder-out-")
+    _write(root, "player.csv", "ID,NAME\n007,A\n8,B\n")
+    _write(root, "_hidden.csv", 'ID,NAME\n1,"say ""hi"", you"\n')
+    _write(root, "empty.csv", "")
+    _write(root, "games.JSON", '{"game": 1}\n')
+    _write(root, "sub/more.csv", "X\n2\n")
+    for fmt in ("parquet", "orc"):
+        spark.range(3).coalesce(1).write.format(fmt).save(f"{out}/{fmt}")
+        part = next(n for n in os.listdir(f"{out}/{fmt}") if n.startswith("part-"))
+        shutil.copy(f"{out}/{fmt}/{part}", f"{root}/from_{fmt}.{fmt}")
+    listing = {r.name: r for r in list_folder(spark, root).collect()}
+    assert sorted(listing) == ["_hidden.csv", "empty.csv", "from_orc.orc", "from_parquet.parquet", "games.JSON", "player.csv", "sub"]
+    assert listing["sub"].is_dir and listing["empty.csv"].size == 0
+    report = ingest.ingest_folder(spark, root, f"{out}/tables", "folder_test", schemas={"player": "ID string, NAME string"})
+    assert {r.name for r in report.collect() if r.status == "ingested"} == set(listing) - {"sub", "empty.csv"}
+    rows = {t: sorted(map(tuple, spark.table(f"folder_test.{t}").collect()))
+            for t in ("player", "_hidden", "games", "from_parquet", "from_orc")}
+    assert rows == {"player": [("007", "A"), ("8", "B")], "_hidden": [(1, 'say "hi", you')], "games": [(1,)],
+                    "from_parquet": [(0,), (1,), (2,)], "from_orc": [(0,), (1,), (2,)]}
 
 
 def test_ingest_file_can_name_a_view(spark):
