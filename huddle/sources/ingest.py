@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import groupby
 
 import pandas as pd
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.config import run_dir
-from huddle.sources.catalog import ensure_database, is_identifier, register_external_table
-from huddle.sources.landing import KNOWN_FORMATS, data_record_count, extension, list_folder, with_problems
+from huddle.sources.catalog import ensure_database, is_identifier, quote, register_external_table
+from huddle.sources.landing import KNOWN_FORMATS, data_record_count, eligible, extension, list_folder, with_problems
 from huddle.sources.store import write_table
 
 
@@ -160,6 +161,35 @@ def inferred_columns(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(found, "path string, position int, column_name string, data_type string, rows long")
 
 
+def json_values(spark: SparkSession, listing: DataFrame, location_prefix: str = "") -> DataFrame:
+    """Every value of the listed JSON-lines files, as text: (path, field, data_type, value).
+
+    Files whose first records have the same keys are read together, so they share
+    their inferred types. They are read from ``location_prefix + path``.
+    """
+    keys = F.array_sort(F.transform(F.json_object_keys(F.split("content", r"\r?\n")[0]), F.lower))
+    files = (listing.where(eligible() & (F.lower(extension()) == "json") & F.col("content").isNotNull())
+             .select("path", "name", keys.alias("keys")).collect())
+    groups: dict[tuple, list[str]] = {}
+    for r in files:     # a file that is read from a copy stays alone: the copy's name says nothing of its path
+        groups.setdefault((*(r["keys"] or []), r.path if r.name.startswith("_") else ""), []).append(r.path)
+    root = "/" + location_prefix.lstrip("/") if location_prefix else ""
+    parts = []
+    for _, paths in sorted(groups.items()):
+        data = read_file(spark, [location_prefix + p for p in paths], "json")
+        if not data.columns:
+            continue
+        read_from = F.regexp_replace(F.input_file_name(), "^file:/+", "/")
+        cells = F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("field"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                     F.col(quote(f.name)).cast("string").alias("value")) for f in data.schema.fields]))
+        path = F.lit(paths[0]) if len(paths) == 1 else F.substr("place", F.lit(len(root) + 1))
+        parts.append(data.select(read_from.alias("place"), cells.alias("cell"))
+                     .select(path.alias("path"), "cell.field", "cell.data_type", "cell.value"))
+    empty = spark.createDataFrame([], "path string, field string, data_type string, value string")
+    return reduce(DataFrame.unionByName, parts) if parts else empty
+
+
 def replace_table_each(spark: SparkSession, paths: list[str], table: str, output_root: str,
                        database: str, infer_schema: bool = True) -> DataFrame:
     """Ingest the files one after another into one table, each replacing all rows and columns.
@@ -176,4 +206,4 @@ def replace_table_each(spark: SparkSession, paths: list[str], table: str, output
 
 
 __all__ = ["KNOWN_FORMATS", "read_file", "ingest_file", "inferred_columns", "plan_folder_ingest", "ingest_folders",
-           "ingest_folder", "replace_table_each"]
+           "ingest_folder", "json_values", "replace_table_each"]

@@ -1,6 +1,12 @@
 """Physical plans: filters reach the scan, scans read only needed columns, skew-safe top-k."""
 
+import re
+
+import pytest
+
+from huddle.operators.latest import distinct_lines
 from huddle.plans import games, players
+from huddle.sources.tables import read_table
 from oracle import data_dir
 
 
@@ -27,3 +33,12 @@ def test_grouped_averages_aggregate_partially(spark):
     assert "partial_avg" in plan
     for unused in ("total_yards", "win_loss", "team_id", "yards_per_play"):
         assert unused not in plan
+
+
+@pytest.mark.parametrize("job", [
+    lambda spark, folder: distinct_lines(read_table(spark, folder, "player")),
+    players.player_season_totals, players.position_yards_profile], ids=["lines", "season totals", "positions"])
+def test_resent_lines_are_dropped_without_sorting(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    assert re.search(r"HashAggregate\(keys=\[[^]]*line_id", plan)
+    assert not re.search(r"SortAggregate\(key=\[[^]]*line_id", plan)

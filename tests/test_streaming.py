@@ -150,3 +150,17 @@ def test_top_k_stream_replays_its_last_batch(spark):
     _forget_last_commit(os.path.join(checkpoint, "progress"))
     jobs.team_top_k_stream(spark, src, teams, result, checkpoint)
     assert sorted(map(str, jobs.latest_result(spark, result).collect())) == before
+
+
+def test_weekly_points_drop_only_what_is_too_late(spark, tmp_path):
+    source, sink = str(tmp_path / "feed"), str(tmp_path / "weeks")
+    # Made-up deliveries, a file each; the game of 3 January comes after its week was closed.
+    deliveries = [[(1, "2020-01-02", 10)], [(2, "2020-01-10", 20), (3, "2020-01-02", 30)], [(4, "2020-03-05", 7)],
+                  [(6, "2020-03-06", 9)], [(5, "2020-01-03", 99), (7, "2020-06-01", 1)]]
+    for rows in deliveries:
+        (spark.createDataFrame(rows, "game_id long, day string, points_scored int")
+         .selectExpr("game_id", "'H' as home_away", "date(day) as game_date", "points_scored")
+         .coalesce(1).write.mode("append").parquet(source))
+    jobs.weekly_points_watermarked_stream(spark, source, sink, str(tmp_path / "checkpoint"))
+    weeks = spark.read.parquet(sink).orderBy("week_start").select("lines", "avg_points").collect()
+    assert list(map(tuple, weeks)) == [(2, 20.0), (1, 20.0), (2, 8.0)]
