@@ -3,8 +3,9 @@
 Runs of at least three consecutive sentences and 20 words are hashed: the
 shortest that starts at each sentence, and the shortest that ends there. A run that an earlier document has, or the same
 document further up, is removed; its first appearance stays. Long sentences are
-cut after words picked by their own hash, so copies of a passage are cut alike
-even where its first or last sentence continues differently.
+cut after the word with the smallest hash of every few words, so copies of a
+passage are cut alike even where its first or last sentence continues differently,
+and copies of more than 50 words always have a run in common.
 """
 
 from __future__ import annotations
@@ -24,12 +25,23 @@ from huddle.sources.tables import read_table
 SENTENCES = 3           # fewest sentences of a run
 WORDS = 20              # fewest words of a run
 LONG_SENTENCE = 12      # sentences with more words are cut
-CUT_SHARE = 6           # after one in so many of their words
+CUT_WINDOW = 7          # after at least one of any so many neighbouring words
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
+def lowest_of_window(hashes: np.ndarray, width: int = CUT_WINDOW) -> np.ndarray:
+    """Whether each hash is the smallest of some ``width`` neighbouring ones; there must be as many."""
+    count = len(hashes) - width + 1
+    lowest, around = hashes[:count].copy(), np.zeros_like(hashes)
+    for k in range(1, width):
+        np.minimum(lowest, hashes[k:k + count], out=lowest)
+    for k in range(width):      # the largest of the minima of all windows around a word
+        np.maximum(around[k:k + count], lowest, out=around[k:k + count])
+    return around == hashes
+
+
 def sentence_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of a UTF-8 text: first and last byte of each (the end exclusive), and hash.
 
@@ -46,7 +58,7 @@ def sentence_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     last[-1] = True
     sentence = np.cumsum(last) - last
     long = np.bincount(sentence)[sentence] > LONG_SENTENCE
-    last |= long & (hashes % np.uint64(CUT_SHARE) == 0)
+    last |= long & lowest_of_window(hashes)
 
     first = np.append(0, np.flatnonzero(last) + 1)       # of each sentence; the number of words at the end
     every = np.arange(len(first))

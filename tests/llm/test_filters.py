@@ -102,3 +102,16 @@ def test_repeated_passages(spark):
     cut = out[2]["removed"][0]
     assert out[2]["text"] == texts[2][:cut["start"]] + texts[2][cut["end"]:]
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_copies_of_51_words_share_a_run_whatever_surrounds_them():
+    dice = random.Random(12)
+    words = lambda n: ["".join(dice.choices("abcdefghijklmnop", k=5)) for _ in range(n)]
+    for turn in range(1500):
+        passage, at = words(51), dice.randint(0, 20)
+        while turn % 3 and at < 51:     # every third passage has no sentence ends
+            passage[at] += "."
+            at += dice.choice([12, 12, 13, dice.randint(1, 30)])
+        around = [words(dice.randint(0, 30)) + passage + words(dice.randint(0, 30)) for _ in range(2)]
+        one, other = (set(repeated_passages.sentence_runs(" ".join(w).encode())[2].tolist()) for w in around)
+        assert one & other, " ".join(passage)
