@@ -3,11 +3,14 @@
 Documents start evenly dealt. In each round, those with more links into another
 shard than into their own ask to move there. A shard takes as many as it gives
 back: documents that want to go the other way, then documents without links.
-So row counts never differ by more than one, whatever the links.
+So row counts never differ by more than one, whatever the links. This goes on until
+no shard has room for a document that wants to move there.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,6 @@ from huddle.llm.staging import Scratch, numbered
 from huddle.sources.tables import read_table
 
 SHARDS = 8
-ROUNDS = 8
 
 
 def quotas(asking: dict[tuple[int, int], int], free: dict[int, int]) -> tuple[dict, dict]:
@@ -33,6 +35,18 @@ def quotas(asking: dict[tuple[int, int], int], free: dict[int, int]) -> tuple[di
     return moving, back
 
 
+def _can_move(wish: DataFrame, rivals: DataFrame, free: dict[int, int]) -> bool:
+    """Whether any row can get its wish: in exchange for an unlinked row, or for one not linked to it that wants the reverse."""
+    asking = {(r["shard"], r["target"]): r["count"] for r in wish.groupBy("shard", "target").count().collect()}
+    if any(free.get(b, 0) for _, b in asking):
+        return True
+    if not any((b, a) in asking for a, b in asking):
+        return False
+    linked = {(r["shard"], r["target"]): r["count"] for r in
+              rivals.where("shard = rival_target and target = rival_shard").groupBy("shard", "target").count().collect()}
+    return any(n * asking.get((b, a), 0) > linked.get((a, b), 0) for (a, b), n in asking.items())
+
+
 def _limits(spark: SparkSession, counts: dict[tuple[int, int], int], name: str) -> DataFrame:
     """Runs of row numbers per shard: (shard, target, from, until)."""
     rows, used = [], {}
@@ -43,32 +57,41 @@ def _limits(spark: SparkSession, counts: dict[tuple[int, int], int], name: str)
     return spark.createDataFrame(rows, "shard int, target int, first long, until long")
 
 
-def propagate(nodes: DataFrame, links: DataFrame, scratch: Scratch, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def propagate(nodes: DataFrame, links: DataFrame, scratch: Scratch, shards: int = SHARDS) -> DataFrame:
     """(node, shard) for ``nodes`` (node: unique numbers from 0), given ``links`` (u, v) between them.
 
     At most ``shards`` squared counts per round reach the Spark driver. Nodes
-    ask in random halves, so that two linked ones don't swap places for ever.
+    with a wish ask at once, unless one linked to them has a wish too: then a random
+    quarter waits, and of two linked ones only that with the smaller number asks. So linked nodes never move at once, every move brings more links into one
+    shard, and the rounds come to an end.
     """
     spark = scratch.spark
     links = scratch.stage(links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))))
     state = scratch.stage(nodes.select("node", F.pmod("node", F.lit(shards)).cast("int").alias("shard"))
                           .join(links.select(F.col("u").alias("node")).distinct().withColumn("linked", F.lit(True)), "node", "left"))
-    for turn in range(rounds):
+    for turn in count():
         votes = (links.join(state.select(F.col("node").alias("v"), F.col("shard").alias("target")), "v")
                  .groupBy("u", "target").agg(F.count("*").alias("votes")))
         own = state.where("linked").select(F.col("node").alias("u"), "shard")
         wish = (votes.join(own, "u").groupBy("u", "shard")
                 .agg(F.max(F.struct("votes", (-F.col("target")).alias("low"))).alias("best"),
                      F.sum(F.expr("if(target = shard, votes, 0)")).alias("here"))
-                .where("best.votes > here").where(F.pmod(F.xxhash64("u", F.lit(turn)), F.lit(2)) == 0)
+                .where("best.votes > here")
                 .select(F.col("u").alias("node"), "shard", (-F.col("best.low")).alias("target")))
         wish = scratch.stage(wish)
-        asking = {(r["shard"], r["target"]): r["count"] for r in wish.groupBy("shard", "target").count().collect()}
-        if not asking:
-            break
         loose = state.where("linked is null").select("node", "shard")
         free = {r["shard"]: r["count"] for r in loose.groupBy("shard").count().collect()}
+        rivals = (links.distinct().join(wish.withColumnRenamed("node", "u"), "u")
+                  .join(wish.toDF("v", "rival_shard", "rival_target"), "v"))
+        if not _can_move(wish, rivals, free):
+            break
+        asks = lambda node: F.pmod(F.xxhash64(node, F.lit(turn)), F.lit(4)) > 0
+        outdone = rivals.where(~asks("u") | (asks("v") & (F.col("v") < F.col("u")))).select(F.col("u").alias("node")).distinct()
+        wish = scratch.stage(wish.join(outdone, "node", "left_anti"))
+        asking = {(r["shard"], r["target"]): r["count"] for r in wish.groupBy("shard", "target").count().collect()}
         moving, back = quotas(asking, free)
+        if not any(moving.values()):
+            continue
         movers = (numbered(wish, ["shard", "target"], [F.col("node")], "number")
                   .join(F.broadcast(_limits(spark, moving, "asking")), ["shard", "target"]).where("number < until"))
         fillers = (numbered(loose, ["shard"], [F.col("node")], "number")

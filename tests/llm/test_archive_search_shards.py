@@ -91,6 +91,21 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sharding.shard_documents(docs.limit(0)).collect() == []
 
 
+def test_all_equal_texts_come_together_while_there_is_room(spark):
+    texts = [f"pair {k % 2000}" for k in range(4000)] + [f"own {k}" for k in range(4000)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    shards = {}
+    for r in rows:
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert [t for t, s in shards.items() if len(s) > 1] == []
+
+
+def test_sharding_ends_when_only_linked_rows_could_change_places(spark):
+    texts = ["a", "b"] * 8 + ["c"] * 3      # no text is unique, so no row can make room
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=3).collect()
+    assert sorted(Counter(r["shard"] for r in rows).values()) == [6, 6, 7]
+
+
 def test_pipeline_stages(spark, tmp_path):
     dice = random.Random(9)
     prose = lambda n: " ".join(("".join(dice.choices(["ba", "lo", "ti", "ra", "ke"], k=dice.randint(2, 5))) + dice.choice(["", "", "."])) for _ in range(n))
