@@ -1,9 +1,10 @@
 """Write web pages as ZIP-packaged WARC archives and read single records back.
 
 An archive is a ZIP file with two stored members: the records, gzipped one by
-one, and an index that gives each record's place. Readers fetch the ZIP's
+one, and an index that gives each record's place and page. Readers fetch the ZIP's
 directory from the end of the file, then the index, then the byte ranges of the
-records they want; nothing is unpacked.
+records they want; nothing is unpacked. Sizes and digests of what was read are taken
+from the payload itself, so a damaged one doesn't go unnoticed.
 
 Spark's text writer stores the archives, so they can lie in any store that Spark
 writes to and tasks may be repeated. It ends each row with a line feed; the byte
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.config import run_dir
+from huddle.llm.staging import Scratch
 from huddle.sources.tables import read_table
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
@@ -63,8 +65,8 @@ def _page_of(urn: str | None) -> int | None:
     return None if number == 1 << 127 else number - (number >> 63 << 64)
 
 
-def archive(records: Iterable[bytes], zip64_from: int = ZIP64_FROM) -> Iterator[bytes]:
-    """The bytes of one archive, which ends in a line feed (the ZIP file's comment)."""
+def archive(records: Iterable[tuple[int | None, bytes]], zip64_from: int = ZIP64_FROM) -> Iterator[bytes]:
+    """The bytes of one archive of (page number, record), which ends in a line feed (the ZIP file's comment)."""
     at, directory, places = 0, [], []
     for name in (RECORDS, INDEX):
         start, crc, size, title = at, 0, 0, name.encode()
@@ -73,7 +75,8 @@ def archive(records: Iterable[bytes], zip64_from: int = ZIP64_FROM) -> Iterator[
         at += 30 + len(title)
         for part in records if name == RECORDS else (json.dumps(p).encode() + b"\n" for p in places):
             if name == RECORDS:
-                places.append([size, len(part)])
+                page, part = part
+                places.append([size, len(part), page])
             crc, size = zlib.crc32(part, crc), size + len(part)
             yield part
         at += size
@@ -144,34 +147,29 @@ def _open(path: str):
     return store.open_input_file(inner)
 
 
-def index_ranges(path: str) -> Iterator[tuple[int, list[int]]]:
-    """Runs of neighbouring records of an archive: where each run starts, and its records' sizes."""
+def index_entries(path: str) -> Iterator[list[tuple[int, int, int | None]]]:
+    """Place in the file, size and page of every record of an archive, part by part."""
     with _open(path) as file:
         found = members(file)
         data_at, (index_at, left) = found[RECORDS][0], found[INDEX]
         file.seek(index_at)
-        rest, start, sizes = b"", data_at, []
+        rest = b""
         while left:
             part = file.read(min(left, ROW))
             left -= len(part)
             *lines, rest = (rest + part).split(b"\n")
-            for place, size in map(json.loads, lines):
-                if sizes and sum(sizes) + size > ROW:
-                    yield start, sizes
-                    start, sizes = data_at + place, []
-                sizes.append(size)
-        if sizes:
-            yield start, sizes
+            yield [(data_at + place, size, page) for place, size, page in map(json.loads, lines)]
 
 
 def read_record(data: bytes) -> tuple:
-    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of one gzipped record."""
+    """(page_id, url, record_type, refers_to, stated_digest, payload) of one gzipped record; a revisit has no payload."""
     head, _, block = zlib.decompress(data, 31).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http = block.partition(b"\r\n\r\n")[0].decode()
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    return (_page_of(fields["WARC-Record-ID"]), int(http.rpartition("Content-Length: ")[2]), digest,
-            fields["WARC-Type"], _page_of(fields.get("WARC-Refers-To")))
+    length = int(fields["Content-Length"])
+    response = fields["WARC-Type"] == "response"
+    return (_page_of(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"], _page_of(fields.get("WARC-Refers-To")),
+            base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
+            block[:length].partition(b"\r\n\r\n")[2] if response else None)
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
@@ -181,53 +179,107 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     largest page_id is stored in full and the others refer to it. Null html
     counts as empty. Pages without an id are always stored in full.
     """
+    scratch = Scratch(pages.sparkSession, "web-archive-links")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
                          F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"))
-    stored = (pages.where(F.octet_length("html") >= REVISIT_FROM).groupBy("digest")
-              .agg(F.max("page_id").alias("first"), F.count("page_id").alias("n")).where("n > 1").drop("n"))
-    linked = pages.join(stored, "digest", "left").withColumn("refers_to", F.expr("if(first <> page_id, first, null)"))
+    # Copies are matched by number and digest alone; pages meet the result by their own number.
+    large = scratch.stage(pages.where((F.octet_length("html") >= REVISIT_FROM) & F.col("page_id").isNotNull()).select("page_id", "digest"))
+    firsts = scratch.stage(large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    links = scratch.stage(large.join(firsts, "digest").where("page_id <> refers_to").distinct())
+    linked = pages.join(links, ["page_id", "digest"], "left")
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        records = (record(*row) for frame in frames for row in frame.itertuples(index=False))
+        records = ((None if row[0] is None else int(row[0]), record(*row)) for frame in frames for row in frame.itertuples(index=False))
         for row in rows_of(archive(records)):
             yield pd.DataFrame({"value": [row]})
 
     # Numbers go as text, which pandas doesn't turn into floats where some are null.
     rows = linked.select(F.col("page_id").cast("string"), "url", "html", "digest", F.col("refers_to").cast("string")).mapInPandas(pack, "value binary")
     rows.select(F.col("value").cast("string").alias("value")).write.text(folder)
+    scratch.keep()
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of all records in ``folder``.
-
-    Payload size and digest are those of the full payload, also for revisits.
-    """
-    def ranges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, start, size, page_id) of every record of the archives in ``folder``; no record is read."""
+    def entries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for path in frame["path"]:
-                found = list(index_ranges(path))
-                yield pd.DataFrame({"path": path, "start": [s for s, _ in found], "sizes": [s for _, s in found]})
+                for found in index_entries(path):
+                    if found:       # an archive may be without records
+                        start, size, page = zip(*found)
+                        yield pd.DataFrame({"path": path, "start": start, "size": size, "page_id": pd.array(page, "Int64")})
+
+    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path")
+    return files.repartition("path").mapInPandas(entries, "path string, start long, size long, page_id long")
 
+
+def read_records(index: DataFrame) -> DataFrame:
+    """(page_id, url, record_type, refers_to, stated_digest, payload) of the records that ``index`` lists.
+
+    ``index`` is what :func:`read_index` gives, or a choice of its rows. Only these
+    records are read, neighbours together. The payload of a revisit is null.
+    """
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
             for path, group in frame.groupby("path"):
                 with _open(path) as file:
-                    for start, sizes in zip(group["start"], group["sizes"]):
+                    for start, sizes in _neighbours(group["start"].tolist(), group["size"].tolist()):
                         file.seek(start)
-                        rows += [read_record(file.read(int(size))) for size in sizes]
-            page, size, digest, kind, first = zip(*rows) if rows else [()] * 5
-            yield pd.DataFrame({"page_id": pd.array(page, "Int64"), "payload_bytes": size, "payload_digest": digest,
-                                "record_type": kind, "refers_to": pd.array(first, "Int64")})
+                        page, url, kind, first, digest, payload = zip(*(read_record(file.read(size)) for size in sizes))
+                        yield pd.DataFrame({"page_id": pd.array(page, "Int64"), "url": url, "record_type": kind,
+                                            "refers_to": pd.array(first, "Int64"), "stated_digest": digest, "payload": payload})
 
-    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path")
-    places = files.repartition("path").mapInPandas(ranges, "path string, start long, sizes array<long>")
-    return places.repartition("path", "start").mapInPandas(
-        read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    block = F.floor(F.col("start") / (8 * ROW))
+    return index.repartition("path", block).sortWithinPartitions("path", "start").select("path", "start", "size").mapInPandas(
+        read, "page_id long, url string, record_type string, refers_to long, stated_digest string, payload binary")
+
+
+def _neighbours(starts: list[int], sizes: list[int]) -> Iterator[tuple[int, list[int]]]:
+    """Runs of records that follow each other in the file, up to a megabyte or so."""
+    first = 0
+    for k in range(1, len(starts) + 1):
+        if k == len(starts) or starts[k] != starts[k - 1] + sizes[k - 1] or starts[k] - starts[first] > ROW:
+            yield starts[first], sizes[first:k]
+            first = k
+
+
+def read_pages(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+    """(page_id, url, html, record_type, refers_to, intact) of the archived pages, or of those in ``wanted`` (page_id).
+
+    A revisit gets the html of the response it refers to. ``intact`` says whether the
+    html has the digest that the record states; html that is missing isn't intact.
+    """
+    index = read_index(spark, folder)
+    chosen = index if wanted is None else index.join(wanted.select("page_id"), "page_id", "left_semi")
+    scratch = Scratch(spark, "web-archive-pages")
+    records = scratch.stage(read_records(chosen))
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    originals = read_records(index.join(revisits.select(F.col("refers_to").alias("page_id")), "page_id", "left_semi")).select(
+        F.col("page_id").alias("refers_to"), "stated_digest", "payload").dropDuplicates(["refers_to", "stated_digest"])
+    whole = records.where("record_type = 'response'").unionByName(revisits.join(originals, ["refers_to", "stated_digest"], "left"))
+    return whole.select("page_id", "url", F.decode("payload", "UTF-8").alias("html"), "record_type", "refers_to",
+                        F.coalesce(F.sha1("payload") == F.col("stated_digest"), F.lit(False)).alias("intact"))
+
+
+def archived_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of all archived pages, measured on what was read.
+
+    A revisit has the values of the response it refers to; they are null if that is missing or has another digest than it states.
+    """
+    scratch = Scratch(spark, "web-archive-payloads")
+    read = scratch.stage(read_records(read_index(spark, folder)).select(
+        "page_id", "record_type", "refers_to", "stated_digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest")))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    responses = read.where("record_type = 'response'")
+    originals = scratch.stage(responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct())
+    revisits = read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(
+        originals.withColumn("stated_digest", F.col("payload_digest")), ["refers_to", "stated_digest"], "left")
+    return responses.select(*columns).unionByName(revisits.select(*columns))
 
 
 def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write all ``pages`` to archives in the shared folder and read their records back."""
     target = run_dir(spark, "web-archive")
     write_archives(read_table(spark, folder, "pages"), target)
-    return read_archives(spark, target)
+    return archived_payloads(spark, target)

@@ -20,7 +20,7 @@ def test_archives_round_trip(spark, tmp_path):
              (9, "u", long), (-7, "u", "x" * 1000), (None, "u", long), (2**62 + 1, "u", "y" * 3_000_000)]
     df = spark.createDataFrame([(*p, 1) for p in pages], "page_id long, url string, html string, digest int").repartition(3)
     web_archive.write_archives(df, str(tmp_path / "out"))
-    rows = {r["page_id"]: r for r in web_archive.read_archives(spark, str(tmp_path / "out")).collect()}
+    rows = {r["page_id"]: r for r in web_archive.archived_payloads(spark, str(tmp_path / "out")).collect()}
     assert len(rows) == len(pages)
     for page_id, _, html in pages:
         r, payload = rows[page_id], (html or "").encode()
@@ -29,20 +29,37 @@ def test_archives_round_trip(spark, tmp_path):
     for name in os.listdir(tmp_path / "out"):
         if name.startswith("part"):
             assert zipfile.ZipFile(tmp_path / "out" / name).testzip() is None
+    read = web_archive.read_pages(spark, str(tmp_path / "out")).collect()
+    assert {r["page_id"]: r["html"] for r in read} == {p: html or "" for p, _, html in pages} and all(r["intact"] for r in read)
+    some = web_archive.read_pages(spark, str(tmp_path / "out"), df.where("page_id in (1, 5)")).collect()
+    assert {(r["page_id"], r["html"], r["intact"]) for r in some} == {(1, long, True), (5, "short", True)}
     web_archive.write_archives(df.limit(0), str(tmp_path / "none"))
-    assert web_archive.read_archives(spark, str(tmp_path / "none")).collect() == []
+    assert web_archive.archived_payloads(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_archives_without_records_and_damaged_pages(spark, tmp_path):
+    web_archive.write_archives(spark.range(1).selectExpr("id page_id", "'u' url", "'some text' html").repartition(1).union(
+        spark.createDataFrame([], "page_id long, url string, html string")).coalesce(2), str(tmp_path / "gaps"))
+    empty, wrong = b"".join(web_archive.archive([])), hashlib.sha1(b"other").hexdigest()
+    (tmp_path / "gaps" / "part-empty.txt").write_bytes(empty)
+    damaged = [(7, web_archive.record("7", "u", "made up", wrong, None)), (8, web_archive.record("8", "u", None, wrong, "7"))]
+    (tmp_path / "gaps" / "part-damaged.txt").write_bytes(b"".join(web_archive.archive(damaged)))
+    read = {r["page_id"]: r["intact"] for r in web_archive.read_pages(spark, str(tmp_path / "gaps")).collect()}
+    assert read == {0: True, 7: False, 8: False}
+    got = {r["page_id"]: r["payload_digest"] for r in web_archive.archived_payloads(spark, str(tmp_path / "gaps")).collect()}
+    assert got == {0: hashlib.sha1(b"some text").hexdigest(), 7: hashlib.sha1(b"made up").hexdigest(), 8: None}
 
 
 @pytest.mark.parametrize("limit", [web_archive.ZIP64_FROM, 10])
 def test_members_with_and_without_zip64(tmp_path, limit):
-    data = b"".join(web_archive.archive([b"one", b"two\n"], zip64_from=limit))
+    data = b"".join(web_archive.archive([(1, b"one"), (None, b"two\n")], zip64_from=limit))
     assert b"\n".join(web_archive.rows_of([data[:50], data[50:]])) + b"\n" == data
     assert zipfile.ZipFile(io.BytesIO(data)).read(web_archive.RECORDS) == b"onetwo\n"
     (tmp_path / "a.zip").write_bytes(data)
     with web_archive._open(str(tmp_path / "a.zip")) as file:
         start, size = web_archive.members(file)[web_archive.RECORDS]
     assert data[start:start + size] == b"onetwo\n"
-    assert list(web_archive.index_ranges(str(tmp_path / "a.zip"))) == [(start, [3, 4])]
+    assert list(web_archive.index_entries(str(tmp_path / "a.zip"))) == [[(start, 3, 1), (start + 3, 4, None)]]
 
 
 def test_search_recall_and_scores(spark, monkeypatch):
