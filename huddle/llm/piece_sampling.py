@@ -32,10 +32,11 @@ DEFAULT_MODEL = "$TOKENIZER_DIR/piece_bpe_32k.model"
 SHARPNESS = 1.0         # above 1, likely pieces are preferred more; near 0, all cuts are alike
 NO_PIECE = 1e-6         # weight of a character that has to be written as bytes
 MARK = "▁"         # stands for a space in pieces
-PLACES_KEPT = 5_000_000 # places in words whose sums a worker keeps at hand
+PLACES_KEPT = 800_000   # places in words whose sums a worker keeps at hand, about 70 bytes each
+TINY = 1e-150           # sums below it are scaled up, since those of long words would vanish
 
-#: A space with the characters up to the next one. Very long words are cut, which bounds the work per word.
-_WORD = re.compile(rf"{MARK}{{0,32}}[^{MARK}]{{1,32}}|{MARK}{{1,32}}")
+#: Spaces with the characters up to the next one.
+_WORD = re.compile(rf"{MARK}*[^{MARK}]+|{MARK}+")
 
 
 class Lattice:
@@ -58,6 +59,7 @@ class Lattice:
         for piece, weight in self.weights.items():
             self.finder.add_word(piece, (len(piece), weight, self.ids[piece]))
         self.finder.make_automaton()
+        self.longest = max(map(len, self.weights))
         self._clear()
 
     def _clear(self) -> None:
@@ -78,7 +80,13 @@ class Lattice:
             by_byte = [(end, (1, NO_PIECE, self.bytes[ord(c)] if ord(c) < 128 else -ord(c)))
                        for end, c in enumerate(word) if c in missing]
             found = sorted([*found, *by_byte], key=lambda x: x[0])
+        last = 0
         for end, (length, weight, piece) in found:
+            if end != last and sums[end] < TINY:
+                # Only these sums are still needed, and only their proportions count.
+                for k in range(max(0, end + 1 - self.longest), end + 1):
+                    sums[k] /= TINY
+            last = end
             total = sums[end + 1] = sums[end + 1] + sums[end + 1 - length] * weight
             places.append(first + end)
             reached.append(total)
@@ -125,7 +133,7 @@ class Lattice:
         while len(word):
             chosen = steps[np.searchsorted(shares, at + dice.random(len(at)), side="right")]
             found.append(chosen[:, 0])
-            order.append((word << 8) - len(order))      # pieces are drawn from the word's end
+            order.append((word << 32) - len(order))      # pieces are drawn from the word's end
             at = at - chosen[:, 1]
             more = at > start
             word, at, start = word[more], at[more], start[more]

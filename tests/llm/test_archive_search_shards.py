@@ -129,15 +129,19 @@ def test_pipeline_stages(spark, tmp_path):
     passage, texts = prose(70) + ".", [prose(150) for _ in range(8)]
     texts += [texts[0], texts[1] + " end", texts[2] + " " + passage, prose(100) + ".\n" + passage, None, "", "go " * 500,
               prose(120) + " password = hunter2222 " + prose(9)]       # not a real credential
-    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)],
-                                 "doc_id long, text string, lang string, source string, n_chars int")
+    # Other columns stay, also those named like what a stage adds.
+    docs = spark.createDataFrame([(i, t, "en", str(i), None, i % 2 == 0, len(t or "")) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, kept string, spans string, removed int, n_words boolean, n_chars int")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     kept, seen = docs, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = spark.createDataFrame(stage(spark, kept, str(tmp_path)).collect(), docs.schema)
         seen.append({r["doc_id"]: r["text"] for r in kept.collect()})
         assert kept.columns == docs.columns
+        assert all(r[2:6] == ("en", str(r["doc_id"]), None, r["doc_id"] % 2 == 0) for r in kept.collect())
     assert set(seen[0]) == set(range(16)) - {12, 13, 14} and set(seen[1]) == set(seen[0]) - {8, 9}
     assert seen[2][3] == texts[3] and len(seen[2][11].split()) < 125 and "hunter2222" not in seen[3][15]
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in packed} == set(seen[3])
+    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).collect() == []

@@ -39,3 +39,14 @@ def test_cuts_are_drawn_in_proportion(lattice):
     assert set(drawn) <= set(expected)
     for pieces, share in expected.items():
         assert abs(drawn[pieces] / 20_000 - share / total) < 0.012
+
+
+def test_pieces_cross_any_place_of_long_words(lattice):
+    word, edges = "there" * 2000, Counter()     # far more places than a product of shares can span
+    for key in range(20):
+        ids = lattice.sample(word, key)
+        assert lattice.decode(ids) == word
+        edges.update(itertools.accumulate(len(lattice.pieces[i]) for i in ids))
+    # Late places are cut as often as early ones.
+    cuts = [sum(edges[k] for k in range(a, a + 1000)) for a in (1, 9000)]
+    assert edges[32] < 20 and abs(cuts[0] - cuts[1]) < 0.06 * cuts[0]
