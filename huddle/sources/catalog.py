@@ -23,9 +23,12 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def register_external_table(spark: SparkSession, database: str, table: str, location: str,
-                            fmt: str = "parquet") -> None:
+                            fmt: str = "parquet", columns: str | None = None) -> None:
     """Drop the table if present, then register it over the files at ``location``.
 
+    ``columns`` declares names and types; without it they come from the files,
+    of which there must be one then.
+
     Dropping an external table keeps its files. Re-registering after every
     overwrite matters: a registered table caches its file list.
     """
@@ -33,4 +36,5 @@ def register_external_table(spark: SparkSession, database: str, table: str, loca
     name = f"{quote(database)}.{quote(table)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     escaped = location.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{escaped}'")
+    listed = f"({columns}) " if columns else ""
+    spark.sql(f"CREATE TABLE {name} {listed}USING {fmt} LOCATION '{escaped}'")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from huddle.config import run_dir
 from huddle.sources.catalog import ensure_database, is_identifier, quote, register_external_table
+from huddle.sources.escaped_csv import read_escaped_csv
 from huddle.sources.landing import KNOWN_FORMATS, data_record_count, eligible, extension, list_folder, with_problems
 from huddle.sources.store import write_table
 
@@ -50,23 +51,28 @@ def _visible(spark: SparkSession, path: str) -> str:
 
 
 def read_file(spark: SparkSession, path: str | list[str], file_type: str = "csv", infer_schema: bool = True,
-              header: bool = True, sep: str = ",", schema=None, mode: str = "PERMISSIVE") -> DataFrame:
+              header: bool = True, sep: str = ",", schema=None, mode: str = "PERMISSIVE", escaped: bool = False) -> DataFrame:
     """Read a landing file, or several with the same columns. CSV takes header, inference, separator and parse-mode switches;
-    JSON is read as JSON lines; other Spark formats are read as they are."""
+    JSON is read as JSON lines; other Spark formats are read as they are. ``escaped`` CSV files
+    are in the dialect of :mod:`huddle.sources.escaped_csv` and need a ``schema``."""
     fmt = file_type.lower()
+    if escaped and fmt == "csv":
+        return read_escaped_csv(spark, [_visible(spark, p) for p in ([path] if isinstance(path, str) else path)], schema, mode)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
         reader = (reader.option("header", str(header).lower())
                   .option("inferSchema", str(infer_schema).lower() if schema is None else "false")
-                  .option("sep", sep).option("escape", '"').option("mode", mode))
+                  .option("sep", sep).option("escape", '"'))
+    if fmt in ("csv", "json"):
+        reader = reader.option("mode", mode)
     return reader.load([_visible(spark, p) for p in ([path] if isinstance(path, str) else path)])
 
 
 def ingest_file(spark: SparkSession, path: str, table: str, output_root: str, database: str,
                 file_type: str = "csv", infer_schema: bool = True, header: bool = True,
-                sep: str = ",", view: str | None = None, schema=None, mode: str = "PERMISSIVE") -> DataFrame:
+                sep: str = ",", view: str | None = None, schema=None, mode: str = "PERMISSIVE", escaped: bool = False) -> DataFrame:
     """Read ``path``, replace the table's stored data, re-register it; returns the table.
 
     ``schema`` declares the column types instead of inferring them.
@@ -75,7 +81,7 @@ def ingest_file(spark: SparkSession, path: str, table: str, output_root: str, da
     if not is_identifier(table):
         raise ValueError(f"table name {table!r} is not a valid identifier")
     location = f"{output_root.rstrip('/')}/{table}"
-    data = read_file(spark, path, file_type, infer_schema, header, sep, schema, mode)
+    data = read_file(spark, path, file_type, infer_schema, header, sep, schema, mode, escaped)
     if view:
         data.createOrReplaceTempView(view)
     write_table(data, location)
@@ -111,7 +117,7 @@ def plan_folder_ingest(listing: DataFrame, formats: tuple[str, ...] = KNOWN_FORM
 
 def ingest_folders(spark: SparkSession, listing: DataFrame, output_root: str, database: str, location_prefix: str = "",
                    formats: tuple[str, ...] = KNOWN_FORMATS, schemas: dict | None = None,
-                   mode: str = "PERMISSIVE") -> DataFrame:
+                   mode: str = "PERMISSIVE", escaped: bool = False) -> DataFrame:
     """Ingest every eligible file of each listed folder; report each entry.
 
     Every file reported as ingested is read and written. Folders run in path
@@ -129,7 +135,7 @@ def ingest_folders(spark: SparkSession, listing: DataFrame, output_root: str, da
 
     def ingest(r) -> None:
         ingest_file(spark, location_prefix + r.path, r.table_name, f"{root}/tables", database, file_type=r.ext,
-                    schema=(schemas or {}).get(r.table_name), mode=mode)
+                    schema=(schemas or {}).get(r.table_name), mode=mode, escaped=escaped)
 
     with ThreadPoolExecutor(AT_ONCE) as pool:
         for _, entries in groupby(sorted(files, key=lambda r: (r.folder, r.path)), key=lambda r: r.folder):
@@ -138,10 +144,14 @@ def ingest_folders(spark: SparkSession, listing: DataFrame, output_root: str, da
 
 
 def ingest_folder(spark: SparkSession, folder: str, output_root: str, database: str, schemas: dict | None = None,
-                  mode: str = "PERMISSIVE") -> DataFrame:
-    """Turn each CSV, JSON, Parquet and ORC file that lies directly in ``folder`` into a table; report each entry."""
-    return ingest_folders(spark, list_folder(spark, folder), output_root, database, formats=FOLDER_FORMATS,
-                          schemas=schemas, mode=mode)
+                  mode: str = "PERMISSIVE", escaped: bool = False) -> DataFrame:
+    """Turn each CSV, JSON, Parquet and ORC entry that lies directly in ``folder`` into a table; report each entry.
+
+    An entry is a file, or a folder of part files named like one. ``schemas`` declares
+    columns by table name, ``escaped`` says that CSV files are in the dialect that loses nothing.
+    """
+    return ingest_folders(spark, list_folder(spark, folder, FOLDER_FORMATS), output_root, database, formats=FOLDER_FORMATS,
+                          schemas=schemas, mode=mode, escaped=escaped)
 
 
 def inferred_columns(spark: SparkSession, files: dict[str, str]) -> DataFrame:
