@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from huddle.config import run_dir
 from huddle.functions.features import FEATURES, LABEL, all_features_usable, training_frame
 from huddle.ml import tree as T
+from huddle.ml.dependence import partial_dependence
 from huddle.sources.catalog import register_external_table
 from huddle.sources.store import write_table
 from huddle.sources.tables import read_table, table_path
@@ -131,6 +132,11 @@ def tree_leaf_profile(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "mean_label"))
 
 
+def feature_partial_dependence(spark: SparkSession, folder: str) -> DataFrame:
+    """For every value of each feature, the win tree's mean prediction if all team-games had it."""
+    return partial_dependence(win_model(spark, folder), trainable_rows(read_table(spark, folder, "game_stats")))
+
+
 def season_error_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per season: rows, actual win rate, mean prediction and RMSE of the win tree."""
     frame = trainable_rows(read_table(spark, folder, "game_stats"), "season")
