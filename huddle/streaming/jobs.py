@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from huddle.operators.merge import merge_by_key, read_merged, stored
 from huddle.operators.topk import top_k_per_group
+from huddle.streaming.landing_source import landing_files
 
 FILES_PER_BATCH = 1000
 GAME_MONTH = "game_id div 100000000"    # game ids begin with the date, as yyyymmdd, before six digits
@@ -166,21 +167,19 @@ def request_scoring_stream(spark: SparkSession, source: str, model: PipelineMode
     return _run(writer, once)
 
 
-def landing_csv_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       files_per_batch: int = 64, once: bool = True) -> StreamingQuery:
+def landing_csv_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append the data records of CSV files arriving below ``source`` to one table per stem.
 
     Taken: non-empty files with exactly one dot, a csv extension (any case)
     and an identifier stem, from every sub-folder. The sink holds one
     partition per table name; records keep their source path, number and
     fields named by the file's header. A file without records leaves one row with
-    a null record. Spark's file source skips names that begin with an underscore.
+    a null record.
     """
     from huddle.functions.csvtext import fields, records
 
-    files = read_feed(spark, source, fmt="text", files_per_batch=files_per_batch,
-                      wholetext="true", recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]")
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:/+", "/")
+    files = landing_files(spark, source, ".csv")
+    path = F.col("path")
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     parts = F.split(name, r"\.", -1)
     recs = records(F.col("value"))

@@ -2,6 +2,8 @@
 
 import os
 import tempfile
+import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -164,3 +166,31 @@ def test_weekly_points_drop_only_what_is_too_late(spark, tmp_path):
     jobs.weekly_points_watermarked_stream(spark, source, sink, str(tmp_path / "checkpoint"))
     weeks = spark.read.parquet(sink).orderBy("week_start").select("lines", "avg_points").collect()
     assert list(map(tuple, weeks)) == [(2, 20.0), (1, 20.0), (2, 8.0)]
+
+
+def test_landing_stream_takes_every_file_once(spark, tmp_path):
+    source, sink, checkpoint = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def deliver(name, text, age=0):
+        (source / name).parent.mkdir(parents=True, exist_ok=True)
+        (source / name).write_text(text)
+        then = time.time() - age
+        os.utime(source / name, (then, then))
+
+    def landed():
+        jobs.landing_csv_stream(spark, str(source), sink, checkpoint)
+        rows = spark.read.parquet(sink).collect()
+        return Counter((r.table_name, os.path.relpath(r.source_path, source), r.record, r["values"] and tuple(r["values"])) for r in rows)
+
+    deliver("week1/_x.csv", "A,B\n1,2\n 3,\n")
+    deliver("week1/player.CSV", "A\r\n7\r\n")
+    for name, text in (("a.b.csv", "A\n1\n"), ("notes.txt", "A\n1\n"), ("1x.csv", "A\n1\n"), ("empty.csv", "")):
+        deliver(name, text)
+    first = landed()
+    assert first == {("_x", "week1/_x.csv", 1, ("1", "2")): 1, ("_x", "week1/_x.csv", 2, (" 3", None)): 1, ("player", "week1/player.CSV", 1, ("7",)): 1}
+    deliver("_y.csv", "A\n")
+    deliver("week0/_x.csv", "A\n5\n", age=600)     # appears late, with an earlier time than files already seen
+    second = landed()       # a new query goes on from the checkpoint
+    assert second - first == {("_y", "_y.csv", None, None): 1, ("_x", "week0/_x.csv", 1, ("5",)): 1} and first - second == {}
+    _forget_last_commit(checkpoint)
+    assert landed() == second
