@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.config import run_dir
-from huddle.functions.features import FEATURES, LABEL, all_features_usable, training_frame
+from huddle.functions.features import FEATURES, LABEL, all_features_usable, training_frame, win_label
 from huddle.ml import tree as T
 from huddle.ml.dependence import partial_dependence
 from huddle.sources.catalog import register_external_table
+from huddle.sources.checked import PLAIN, named_records
 from huddle.sources.store import write_table
 from huddle.sources.tables import read_table, table_path
 
@@ -208,3 +210,38 @@ def tree_depth_cv(spark: SparkSession, folder: str, depths=(3, 5, 7, 10), folds:
     best = T.tree_stage(found.bestModel).getMaxDepth()
     return spark.createDataFrame([(d, float(v), d == best) for d, v in zip(sorted(depths), found.avgMetrics)],
                                  "depth int, mean_rmse double, best boolean")
+
+
+def tuned_win_model(spark: SparkSession, folder: str, depths=(3, 5, 7, 10), folds: int = 10) -> DataFrame:
+    """Search for the best tree depth, train it on all rows, store the model by path, and score with the reloaded one."""
+    rows = trainable_rows(read_table(spark, folder, "game_stats"), "stat_id")
+    folded = rows.withColumn("fold", F.pmod(F.col("stat_id"), F.lit(folds)).cast("int")).drop("stat_id")
+    path = f"{run_dir(spark, 'tuned_win_model')}/model"
+    T.save_model(cross_validate(folded, "fold", depths).bestModel, path)
+    best = T.load_model(path)
+    return best.transform(rows).select("stat_id", F.col(LABEL).alias("label"),
+                                       F.lit(T.tree_stage(best).getMaxDepth()).cast("int").alias("depth"), "prediction")
+
+
+def landing_win_model(spark: SparkSession, folder: str, database: str = "landed") -> DataFrame:
+    """From landed files to scored games in one run: import, train, store the model, score.
+
+    The games of all landed ``game_stats.csv`` files go to the catalog table
+    ``game_stats``, with columns found by header name. Records without seven plain numbers
+    go to ``game_stats_unusable`` with path, number and values. The win tree is trained
+    on the stored table, saved by path and reloaded, and its predictions are stored.
+    """
+    out = run_dir(spark, "landing_win_model")
+    files = read_table(spark, folder, "landing_files").where("name = 'game_stats.csv'")
+    text = named_records(files, ["WIN_LOSS", *FEATURES])
+    usable = reduce(lambda a, b: a & b, (F.coalesce(F.col(f).rlike(PLAIN["double"]), F.lit(False)) for f in FEATURES))
+    read = write_table(text.withColumn("usable", usable), f"{out}/records")
+    for kept, table, columns in (("usable", "game_stats", [F.col(f).cast("double").alias(f) for f in FEATURES]), ("not usable", "game_stats_unusable", FEATURES)):
+        write_table(read.where(kept).select("path", "record", "WIN_LOSS", *columns), f"{out}/{table}")
+        register_external_table(spark, database, table, f"{out}/{table}")
+    games = spark.table(f"`{database}`.`game_stats`").withColumn(LABEL, win_label("WIN_LOSS"))
+    columns = ["path", "record", F.col(LABEL).alias("label")]
+    if games.isEmpty():
+        return games.select(*columns, F.lit(None).cast("double").alias("prediction"))
+    T.save_model(T.fit_win_tree(games), f"{out}/model")
+    return write_table(T.load_model(f"{out}/model").transform(games).select(*columns, "prediction"), f"{out}/predictions")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators.latest import distinct_lines
+from huddle.config import run_dir
+from huddle.operators.latest import current_team_games, distinct_lines
 from huddle.operators.topk import ranked_top_k, top_k, top_k_per_group
+from huddle.sources.store import write_bucketed
 from huddle.sources.tables import read_table
 
 LINE_COLUMNS = ["line_id", "player_name", "field_position", "team_short",
@@ -197,3 +199,37 @@ def player_lines_dedup_frame(player: DataFrame) -> DataFrame:
 
 
 PLAYER_LINES_DEDUP_SQL = "SELECT DISTINCT ON (line_id) * FROM player"
+
+
+GAME_TEAM = ["game_id", "team_id"]
+YARDS = ["rushing_yards", "passing_yards", "receiving_yards"]
+
+
+def player_yards_by_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's average yards in games the team won, and in its other games.
+
+    Both fact tables are stored in matching buckets first, in ``results``, so this and
+    later joins of player lines with team results need no shuffle.
+    """
+    root, buckets = run_dir(spark, "results"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = distinct_lines(read_table(spark, folder, "player").select("line_id", "player_id", *GAME_TEAM, *YARDS)).where("team_id is not null")
+    games = current_team_games(read_table(spark, folder, "game_stats")).where("team_id is not null").select(
+        *GAME_TEAM, F.coalesce(F.col("win_loss") == "W", F.lit(False)).alias("won"))
+    lines = write_bucketed(lines, "results", "player_lines", f"{root}/lines", GAME_TEAM, buckets)
+    games = write_bucketed(games, "results", "team_games", f"{root}/games", GAME_TEAM, buckets)
+    sides = {"won": F.col("won"), "other": ~F.col("won")}
+    return lines.join(games, GAME_TEAM).groupBy("player_id").agg(
+        *(F.count(F.when(c, 1)).alias(f"{side}_lines") for side, c in sides.items()),
+        *(F.avg(F.when(c, F.col(y))).alias(f"{side}_avg_{y}") for y in YARDS for side, c in sides.items()))
+
+
+PLAYER_YARDS_BY_RESULT_SQL = """
+WITH l AS (SELECT DISTINCT line_id, player_id, game_id, team_id, rushing_yards, passing_yards, receiving_yards FROM player),
+g AS (SELECT game_id, team_id, coalesce(win_loss = 'W', false) AS won FROM game_stats
+  QUALIFY row_number() OVER (PARTITION BY game_id, home_away ORDER BY loaded_at DESC, stat_id DESC) = 1)
+SELECT player_id, count(*) FILTER (won) AS won_lines, count(*) FILTER (NOT won) AS other_lines,
+       avg(rushing_yards) FILTER (won) AS won_avg_rushing_yards, avg(rushing_yards) FILTER (NOT won) AS other_avg_rushing_yards,
+       avg(passing_yards) FILTER (won) AS won_avg_passing_yards, avg(passing_yards) FILTER (NOT won) AS other_avg_passing_yards,
+       avg(receiving_yards) FILTER (won) AS won_avg_receiving_yards, avg(receiving_yards) FILTER (NOT won) AS other_avg_receiving_yards
+FROM l JOIN g USING (game_id, team_id) GROUP BY player_id
+"""

@@ -42,6 +42,19 @@ def checked_records(listing: DataFrame, columns: StructType) -> DataFrame:
         "path", "record", "rejected", F.when(F.col("rejected"), F.col("fields")).alias("fields"), *kept)
 
 
+def named_records(listing: DataFrame, names: list[str]) -> DataFrame:
+    """(path, record, ``names``): the fields of every data record by the names in its file's header, as text.
+
+    Files may order their columns differently and spell names in either case. If a
+    header lacks or repeats one of ``names``, all of them are NULL for the file's records.
+    """
+    header = F.transform(raw_fields(F.col("header")), lambda f: F.upper(unquote(f)))
+    rows = csv_records(listing).select("path", "record", F.transform(raw_fields(F.col("line")), unquote).alias("fields"), header.alias("header"))
+    once = reduce(lambda a, b: a & b, (F.size(F.filter("header", lambda h: h == name.upper())) == 1 for name in names))
+    return rows.select("path", "record", *(
+        F.when(once, F.get("fields", F.array_position("header", name.upper()).cast("int") - 1)).alias(name) for name in names))
+
+
 def store_checked(spark: SparkSession, records: DataFrame, location: str, database: str, table: str) -> DataFrame:
     """Write ``records`` once, and register accepted ones as ``table`` and the others as ``table``_rejected.
 

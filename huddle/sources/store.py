@@ -7,7 +7,9 @@ costs the tasks of the current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from huddle.sources.catalog import ensure_database, quote
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -19,5 +21,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def write_bucketed(df: DataFrame, database: str, table: str, location: str, keys: list[str], buckets: int) -> DataFrame:
+    """Store ``df`` as a catalog table split by a hash of ``keys`` into ``buckets`` sorted parts.
+
+    Tables with equal keys and buckets are joined on these keys without a shuffle,
+    however large they are and however often they are joined.
+    """
+    ensure_database(df.sparkSession, database)
+    name = f"{quote(database)}.{quote(table)}"
+    (df.repartition(buckets, *keys).write.mode("overwrite").format("parquet").option("path", location)
+     .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name))
+    return df.sparkSession.table(name)

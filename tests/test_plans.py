@@ -42,3 +42,14 @@ def test_resent_lines_are_dropped_without_sorting(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert re.search(r"HashAggregate\(keys=\[[^]]*line_id", plan)
     assert not re.search(r"SortAggregate\(key=\[[^]]*line_id", plan)
+
+
+def test_bucketed_facts_join_without_a_shuffle(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(players.player_yards_by_result(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    above, below = plan.split("SortMergeJoin")
+    assert "Exchange" in above and "Exchange" not in below

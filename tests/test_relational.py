@@ -31,6 +31,7 @@ CASES = [
     (quality.duplicate_team_keys, quality.DUPLICATE_TEAM_KEYS_SQL),
     (quality.win_loss_code_counts, quality.WIN_LOSS_CODE_COUNTS_SQL),
     (quality.training_frame_quarantine, quality.TRAINING_FRAME_QUARANTINE_SQL),
+    (players.player_yards_by_result, players.PLAYER_YARDS_BY_RESULT_SQL),
     (quality.player_lines_dedup, players.PLAYER_LINES_DEDUP_SQL),
 ]
 
