@@ -3,8 +3,8 @@
 All ways to cut a word into pieces form a lattice. Forward filtering sums the
 probability of every path to each place in the word; backward sampling then
 draws one path in proportion to its probability. The row's key seeds the dice,
-so a text is always cut alike, whatever the partitions. Forward sums are computed once per word and kept; the backward
-steps of all words of a text are drawn together with numpy.
+so a text is always cut alike, whatever the partitions. The forward sums of many new words
+are computed together with numpy and kept; so are the backward steps of all words of a text drawn.
 
 Pieces come from a byte-pair model, which ranks them but gives no
 probabilities; a piece of rank r counts as having a share of 1 / (r + 10).
@@ -18,6 +18,7 @@ import functools
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -32,8 +33,7 @@ DEFAULT_MODEL = "$TOKENIZER_DIR/piece_bpe_32k.model"
 SHARPNESS = 1.0         # above 1, likely pieces are preferred more; near 0, all cuts are alike
 NO_PIECE = 1e-6         # weight of a character that has to be written as bytes
 MARK = "▁"         # stands for a space in pieces
-PLACES_KEPT = 800_000   # places in words whose sums a worker keeps at hand, about 70 bytes each
-TINY = 1e-150           # sums below it are scaled up, since those of long words would vanish
+PLACES_KEPT = 1_500_000 # places in words whose sums a worker keeps at hand, about 50 bytes each
 
 #: Spaces with the characters up to the next one.
 _WORD = re.compile(rf"{MARK}*[^{MARK}]+|{MARK}+")
@@ -56,60 +56,79 @@ class Lattice:
         first = min(self.ids.values())
         self.weights = {p: (1 / (i - first + 10)) ** sharpness for p, i in self.ids.items()}
         self.finder = ahocorasick.Automaton()
-        for piece, weight in self.weights.items():
-            self.finder.add_word(piece, (len(piece), weight, self.ids[piece]))
+        for k, piece in enumerate(self.weights):
+            self.finder.add_word(piece, k)
         self.finder.make_automaton()
-        self.longest = max(map(len, self.weights))
+        # Of each piece that the finder names by its number.
+        self.piece_ids = np.fromiter(self.ids.values(), np.int64)
+        self.piece_weights = np.fromiter(self.weights.values(), np.float64)
+        self.piece_lengths = np.fromiter(map(len, self.weights), np.int64)
         self._clear()
 
     def _clear(self) -> None:
         # Each character of a word is a place; a word's start is one more. The
         # steps that lead to a place are stored together: cumulative probability
         # plus the place's number, the piece, and its length.
-        self.words: dict[str, int] = {}
+        self.words: dict[str, int] = {}     # the number of each word's last place
         self.places = 0
-        self.shares, self.steps, self.n_steps = np.empty(1 << 20), np.empty((1 << 20, 2), np.int32), 0
-        self.new: tuple[list, ...] = [], [], [], []
-
-    def _add(self, word: str) -> int:
-        """Forward filtering: the number of the word's last place."""
-        sums, first = [1.0] + [0.0] * len(word), self.places + 1
-        places, reached, pieces, lengths = self.new
-        found = self.finder.iter(word)
-        if missing := set(word).difference(self.ids):
-            by_byte = [(end, (1, NO_PIECE, self.bytes[ord(c)] if ord(c) < 128 else -ord(c)))
-                       for end, c in enumerate(word) if c in missing]
-            found = sorted([*found, *by_byte], key=lambda x: x[0])
-        last = 0
-        for end, (length, weight, piece) in found:
-            if end != last and sums[end] < TINY:
-                # Only these sums are still needed, and only their proportions count.
-                for k in range(max(0, end + 1 - self.longest), end + 1):
-                    sums[k] /= TINY
-            last = end
-            total = sums[end + 1] = sums[end + 1] + sums[end + 1 - length] * weight
-            places.append(first + end)
-            reached.append(total)
-            pieces.append(piece)
-            lengths.append(length)
-        self.places += len(word) + 1
-        self.words[word] = self.places - 1
-        return self.places - 1
+        self.shares, self.steps = [np.empty(0)], [np.empty((0, 2), np.int32)]
+
+    def learn(self, words: list[str]) -> None:
+        """Forward filtering of all ``words`` together, place by place from their starts."""
+        if not words:
+            return
+        text = " ".join(words) + " "        # no piece holds a space, so none crosses words
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        found = np.fromiter(chain.from_iterable(self.finder.iter(text)), np.int64).reshape(-1, 2)
+        ends, piece = found[:, 0], found[:, 1]
+        missing = [ord(c) for c in set(text).difference(self.ids, " ")]
+        alone = np.flatnonzero(np.isin(codes, missing))     # characters that have to be written as bytes
+        as_bytes = np.where(codes[alone] < 128, self.bytes[np.minimum(codes[alone], 127)], -codes[alone])
+        ends = np.concatenate([ends, alone])
+        ids = np.concatenate([self.piece_ids[piece], as_bytes])
+        weights = np.concatenate([self.piece_weights[piece], np.full(len(alone), NO_PIECE)])
+        lengths = np.concatenate([self.piece_lengths[piece], np.ones(len(alone), np.int64)])
+
+        stops = np.flatnonzero(codes == 32)
+        starts = np.append(0, stops[:-1] + 1)
+        within = ends - starts[np.searchsorted(stops, ends)]
+        order = np.lexsort((ends, within))
+        ends, ids, weights, lengths, within = (x[order] for x in (ends, ids, weights, lengths, within))
+        first = np.flatnonzero(np.append(True, ends[1:] != ends[:-1]))      # of the steps to each place
+        level = np.append(np.flatnonzero(np.append(True, within[first][1:] != within[first][:-1])), len(first))
+        first = np.append(first, len(ends))
+
+        # Sums are kept as shares of the place before, with the logarithm of what was taken out.
+        logs, parts = np.zeros(len(codes) + 1), np.empty(len(ends))
+        for a, b in zip(level, level[1:]):
+            steps, begin = slice(first[a], first[b]), first[a:b] - first[a]
+            at = ends[steps]
+            terms = weights[steps] * np.exp(logs[at + 1 - lengths[steps]] - logs[at])
+            total = np.add.reduceat(terms, begin)
+            parts[steps] = terms / np.repeat(total, np.diff(first[a:b + 1]))
+            logs[at[begin] + 1] = logs[at[begin]] + np.log(total)
+
+        order = np.argsort(ends, kind="stable")
+        ends, parts = ends[order], parts[order]
+        last = np.append(ends[1:] != ends[:-1], True)
+        reached = np.cumsum(parts)
+        before = np.append(0, reached[last][:-1])[np.cumsum(last) - last]
+        self.shares.append(self.places + ends + 1 + np.where(last, 1.0, np.minimum(reached - before, 1.0)))
+        self.steps.append(np.stack([ids[order], lengths[order]], axis=1).astype(np.int32))
+        self.words.update(zip(words, (self.places + stops).tolist()))
+        self.places += len(codes) + 1
+
+    def prepare(self, texts: list[str]) -> None:
+        """Learn the words of ``texts`` that aren't at hand, all at once."""
+        if self.places > PLACES_KEPT:
+            self._clear()
+        words = {w for t in texts for plain in t.split(MARK) for w in _WORD.findall(plain.replace(" ", MARK))}
+        self.learn(sorted(words.difference(self.words)))
 
     def _known_steps(self) -> tuple[np.ndarray, np.ndarray]:
-        """All steps, after adding those of new words."""
-        if self.new[0]:
-            total = self.n_steps + len(self.new[0])
-            if total > len(self.shares):
-                more = max(total, len(self.shares))
-                self.shares = np.concatenate([self.shares, np.empty(more)])
-                self.steps = np.concatenate([self.steps, np.empty((more, 2), np.int32)])
-            places, reached = np.array(self.new[0]), np.array(self.new[1])
-            last = np.append(places[1:] != places[:-1], True)
-            self.shares[self.n_steps:total] = places + reached / reached[last][np.cumsum(last) - last]
-            self.steps[self.n_steps:total, 0], self.steps[self.n_steps:total, 1] = self.new[2:]
-            self.n_steps, self.new = total, ([], [], [], [])
-        return self.shares[:self.n_steps], self.steps
+        if len(self.shares) > 1:
+            self.shares, self.steps = [np.concatenate(self.shares)], [np.concatenate(self.steps)]
+        return self.shares[0], self.steps[0]
 
     def sample(self, text: str, key: int) -> np.ndarray:
         """Piece ids of one sampled segmentation; ``key`` seeds the dice."""
@@ -121,11 +140,10 @@ class Lattice:
         return np.concatenate(parts).astype(np.int32)
 
     def _sample(self, text: str, key: int) -> np.ndarray:
-        if self.places > PLACES_KEPT:
-            self._clear()
-        known = self.words
         words = _WORD.findall(text.replace(" ", MARK))
-        at = np.array([known[w] if w in known else self._add(w) for w in words], np.int64)
+        if not self.words.keys() >= set(words):
+            self.prepare([text])
+        at = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         shares, steps = self._known_steps()
         start, word = at - np.fromiter(map(len, words), np.int64, len(words)), np.arange(len(at))
         found, order = [], []
@@ -162,8 +180,12 @@ def encode(docs: DataFrame, model: str = DEFAULT_MODEL, sharpness: float = SHARP
     """
     @F.pandas_udf("array<int>")
     def cut(keys: pd.Series, texts: pd.Series) -> pd.Series:
-        sample = load(model, sharpness).sample
-        return pd.Series([None if t is None else sample(t, k) for k, t in zip(keys, texts)], dtype=object)
+        lattice, out = load(model, sharpness), []
+        for start in range(0, len(texts), 100):
+            part = texts.iloc[start:start + 100]
+            lattice.prepare(part.dropna().tolist())
+            out += [None if t is None else lattice.sample(t, k) for k, t in zip(keys.iloc[start:start + 100], part)]
+        return pd.Series(out, dtype=object)
 
     return docs.withColumn("pieces", cut(F.xxhash64("doc_id"), "text"))
 
