@@ -27,6 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huddle.llm.staging import bound_batches
 from huddle.sources.tables import read_table
 
 DEFAULT_MODEL = "$TOKENIZER_DIR/piece_bpe_32k.model"
@@ -203,6 +204,7 @@ def decode(rows: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled pieces of every document, and whether they decode to the same text."""
+    bound_batches(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return decode(encode(docs)).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
                                        F.expr("decoded <=> text").alias("lossless"))

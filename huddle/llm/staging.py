@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 from huddle.config import run_dir
 
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound batches for Python by size as well, unless the session does: texts can be long."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 class Scratch:
     """Parquet tables of one job run, below the folder in ``spark.checkpoint.dir``.
 
