@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm import near_duplicates, packing, repeated_passages, secret_scan, text_quality
-from huddle.llm.staging import Scratch
+from huddle.llm.staging import Scratch, bound_batches
 from huddle.sources.tables import read_table
 
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-
 
 def _with_length(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if there is one, in line with a changed text."""
@@ -26,12 +24,8 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def _apart(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and, out of the way of columns that a step adds, all others in ``_others``.
-
-    Texts can be long, so batches for Python are also bounded by their size, unless the session has a bound.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    """``doc_id``, ``text`` and, out of the way of columns that a step adds, all others in ``_others``."""
+    bound_batches(spark)
     others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("doc_id", "text")]
     return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
 

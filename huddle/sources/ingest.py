@@ -51,10 +51,14 @@ def _visible(spark: SparkSession, path: str) -> str:
 
 
 def read_file(spark: SparkSession, path: str | list[str], file_type: str = "csv", infer_schema: bool = True,
-              header: bool = True, sep: str = ",", schema=None, mode: str = "PERMISSIVE", escaped: bool = False) -> DataFrame:
+              header: bool = True, sep: str = ",", schema=None, mode: str = "PERMISSIVE", escaped: bool = False,
+              whole_files: bool = True) -> DataFrame:
     """Read a landing file, or several with the same columns. CSV takes header, inference, separator and parse-mode switches;
     JSON is read as JSON lines; other Spark formats are read as they are. ``escaped`` CSV files
-    are in the dialect of :mod:`huddle.sources.escaped_csv` and need a ``schema``."""
+    are in the dialect of :mod:`huddle.sources.escaped_csv` and need a ``schema``.
+
+    Plain CSV files are read whole, one per task: read in pieces, Spark drops records that
+    hold only blanks. Very large files without such records can go without ``whole_files``."""
     fmt = file_type.lower()
     if escaped and fmt == "csv":
         return read_escaped_csv(spark, [_visible(spark, p) for p in ([path] if isinstance(path, str) else path)], schema, mode)
@@ -64,7 +68,7 @@ def read_file(spark: SparkSession, path: str | list[str], file_type: str = "csv"
     if fmt == "csv":
         reader = (reader.option("header", str(header).lower())
                   .option("inferSchema", str(infer_schema).lower() if schema is None else "false")
-                  .option("sep", sep).option("escape", '"'))
+                  .option("sep", sep).option("escape", '"').option("multiLine", str(whole_files).lower()))
     if fmt in ("csv", "json"):
         reader = reader.option("mode", mode)
     return reader.load([_visible(spark, p) for p in ([path] if isinstance(path, str) else path)])

@@ -179,3 +179,16 @@ def test_csv_records_in_both_readers(spark, tmp_path):
     found = ingest.inferred_columns(spark, {"b": str(tmp_path / "b.csv"), "a": str(tmp_path / "a.csv")}).collect()
     assert [(r.path, r.column_name, r.data_type, r.rows) for r in found] == [
         ("a", "t", "string", 1), ("a", "n", "int", 1), ("b", "only", "string", 0), ("b", "header", "string", 0)]
+
+
+def test_records_of_blanks_are_kept(spark, tmp_path):
+    # Made up: the second record is one blank, the third a header's twin.
+    text = "NAME,YARDS\n a ,1\n \nNAME,YARDS\n\n"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "blanks.csv").write_text(text)
+    rows = ingest.read_file(spark, str(tmp_path / "in" / "blanks.csv")).collect()
+    assert [tuple(r) for r in rows] == [(" a ", "1"), (" ", None), ("NAME", "YARDS")]
+    listing = spark.createDataFrame([("/in/blanks.csv", "/in/", "blanks.csv", len(text), False, text)],
+                                    "path string, folder string, name string, size long, is_dir boolean, content string")
+    report = ingest.ingest_folders(spark, listing, str(tmp_path / "out"), "blanks_test", str(tmp_path)).first()
+    assert report.row_count == spark.table("blanks_test.blanks").count() == 3
