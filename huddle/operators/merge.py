@@ -60,14 +60,14 @@ def _read(spark: SparkSession, target: str, locations: list[str], columns: Struc
 
 
 def merge_by_key(batch: DataFrame, target: str, keys: list[str], order: list[str], part: str,
-                 keep: str = "latest") -> None:
+                 keep: str = "latest") -> list[int]:
     """Merge ``batch`` into the table at ``target``, one row per key.
 
     keep="latest" keeps the row with the greatest ``order`` values (a newer
     delivery replaces an older one, an older one changes nothing);
     keep="first" keeps the smallest. ``part`` is an SQL expression over ``keys``
     that gives an integer; it must stay the same for a table. Rows for which it
-    is null share a part.
+    is null share a part. Returns the parts that the batch touched.
     """
     spark = batch.sparkSession
     pick = latest_per_key if keep == "latest" else first_per_key
@@ -87,11 +87,12 @@ def merge_by_key(batch: DataFrame, target: str, keys: list[str], order: list[str
     # One file, which appears at once or not at all.
     (spark.createDataFrame(listed or [(None, None, rows.schema.json())], "part long, location string, columns string")
      .coalesce(1).write.mode("overwrite").parquet(f"{target}/lists/merge={number + 1}"))
+    return touched
 
 
-def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """The table as the last finished merge left it."""
+def read_merged(spark: SparkSession, target: str, parts: list[int] | None = None) -> DataFrame:
+    """The table, or only some of its ``parts``, as the last finished merge left it."""
     _, locations, columns = _newest_list(spark, target)
     if columns is None:
         raise ValueError(f"no merge into {target} has finished")
-    return _read(spark, target, list(locations.values()), columns)
+    return _read(spark, target, [x for p, x in locations.items() if parts is None or p in parts], columns)

@@ -74,15 +74,24 @@ def first_delivery_points_stream(spark: SparkSession, source: str, target: str,
                                  files_per_batch: int = FILES_PER_BATCH, once: bool = True) -> StreamingQuery:
     """Running average points per team over each team-game's first delivery.
 
-    Each micro-batch merges first deliveries by (game_id, home_away), then
-    recomputes the per-team averages from that keyed table.
+    Each micro-batch merges first deliveries by (game_id, home_away) and sums up
+    the parts of that table which it touched. Averages come from the sums of all parts,
+    so work follows what arrives, not what is stored.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         slim = batch.select("game_id", "home_away", "loaded_at", "stat_id", "team_id", "points_scored")
-        merge_by_key(slim, target, ["game_id", "home_away"], ["loaded_at", "stat_id"], part, "first")
-        firsts = read_merged(spark, target).where(
-            F.col("team_id").isNotNull() & F.col("points_scored").isNotNull())
-        (firsts.groupBy("team_id").agg(F.count("*").alias("games"), F.avg("points_scored").alias("avg_points"))
+        touched = merge_by_key(slim, target, ["game_id", "home_away"], ["loaded_at", "stat_id"], part, "first")
+        if touched:
+            # A part always has some row here, so its earlier sums are replaced in any case.
+            (read_merged(spark, target, touched).groupBy(F.coalesce(F.expr(part).cast("long"), F.lit(-1)).alias("part"), "team_id")
+             .agg(F.count("points_scored").alias("games"), F.sum("points_scored").alias("points"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(f"{target}/sums"))
+        sums = stored(spark, f"{target}/sums", "team_id int, games long, points long, part long")
+        if sums is None:
+            sums = spark.createDataFrame([], "team_id int, games long, points long")
+        (sums.where("team_id is not null and games > 0").groupBy("team_id")
+         .agg(F.sum("games").alias("games"), F.sum("points").alias("points"))
+         .select("team_id", "games", (F.col("points") / F.col("games")).alias("avg_points"))
          .write.mode("overwrite").parquet(f"{result}/batch_id={batch_id}"))
 
     writer = (read_feed(spark, source, files_per_batch=files_per_batch).writeStream.foreachBatch(update)

@@ -194,3 +194,20 @@ def test_landing_stream_takes_every_file_once(spark, tmp_path):
     assert second - first == {("_y", "_y.csv", None, None): 1, ("_x", "week0/_x.csv", 1, ("5",)): 1} and first - second == {}
     _forget_last_commit(checkpoint)
     assert landed() == second
+
+
+def test_team_averages_read_only_touched_months(spark, tmp_path):
+    source, target, result = (str(tmp_path / n) for n in ("feed", "firsts", "result"))
+
+    def deliver(*rows):     # made-up games: (game_id, stat_id, team_id, points_scored)
+        (spark.createDataFrame([(g, "H", s, t, p) for g, s, t, p in rows], "game_id long, home_away string, stat_id long, team_id int, points_scored int")
+         .withColumn("loaded_at", F.timestamp_seconds("stat_id")).coalesce(1).write.mode("append").parquet(source))
+        jobs.first_delivery_points_stream(spark, source, target, result, str(tmp_path / "checkpoint"))
+        return {r.team_id: (r.games, r.avg_points) for r in jobs.latest_result(spark, result).collect()}
+
+    may, june = 20240501000001, 20240601000001
+    assert deliver((may, 5, 1, 10), (may + 1, 5, 2, 7), (june, 5, 1, 20)) == {1: (2, 15.0), 2: (1, 7.0)}
+    place = part_locations(spark, target)[202405]
+    os.rename(f"{target}/{place}", f"{target}/{place}-away")       # reading May would fail now
+    assert deliver((june + 1, 6, 1, 60), (june, 6, 1, 99)) == {1: (3, 30.0), 2: (1, 7.0)}
+    assert deliver((june, 4, None, 1), (june + 1, 4, 2, None)) == {1: (1, 10.0), 2: (1, 7.0)}       # late first deliveries
