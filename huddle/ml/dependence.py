@@ -1,4 +1,4 @@
-"""Partial dependence of a fitted tree's predictions on one feature at a time, exactly."""
+"""Explain a fitted tree: how its predictions depend on one feature at a time, and what made up each of them."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.features import FEATURES, LABEL
-from huddle.ml.tree import Node, tree_shape
+from huddle.ml.tree import Node, tree_shape, with_leaf
 
 
 class Box(NamedTuple):
@@ -66,3 +66,36 @@ def partial_dependence(model: PipelineModel, frame: DataFrame, features=FEATURES
     chosen = reduce(lambda c, f: c.when(F.col("feature") == f, mean_prediction(f)), features[1:],
                     F.when(F.col("feature") == features[0], mean_prediction(features[0])))
     return counted.select("feature", "value", "rows", "mean_label", chosen.alias("mean_prediction"))
+
+
+def contributions(model: PipelineModel, frame: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """``frame`` with ``base_value``, ``prediction`` and an ``<feature>_effect`` for each feature; these add up to the prediction.
+
+    A node's value is the mean label of the rows that reach it. Each split on a row's way
+    to its leaf changes the value, and the change belongs to the split's feature. All rows
+    of a leaf share their way, so effects are worked out once for each leaf, from its count and sum.
+    """
+    placed = with_leaf(model, frame)
+    held = {r["leaf"]: (r["n"], r["total"]) for r in placed.groupBy("leaf").agg(F.count("*").alias("n"), F.sum(label).alias("total")).collect()}
+
+    def size(node: Node) -> tuple[int, float]:
+        if node.is_leaf:
+            return held.get(node.leaf_index, (0, 0))
+        return tuple(map(sum, zip(size(node.left), size(node.right))))
+
+    def value(node: Node) -> float:
+        n, total = size(node)
+        return total / n if n else node.prediction or 0.0
+
+    def walk(node: Node, effects: list[float]) -> list[list[float]]:
+        if node.is_leaf:
+            return [[value(node), *effects]]
+        return [leaf for child in (node.left, node.right) for leaf in walk(
+            child, [e + (value(child) - value(node)) * (k == node.feature) for k, e in enumerate(effects)])]
+
+    root = tree_shape(model)
+    leaves = F.array(*(F.array(*map(F.lit, leaf)) for leaf in walk(root, [0.0] * len(features))))
+    names = ["prediction", *(f"{f.lower()}_effect" for f in features)]
+    kept = [c for c in frame.columns if c not in names]
+    return (placed.withColumn("_leaf", F.get(leaves, F.col("leaf")))
+            .select(*kept, F.lit(value(root)).alias("base_value"), *(F.get("_leaf", F.lit(k)).alias(n) for k, n in enumerate(names))))

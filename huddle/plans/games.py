@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.functions.features import FEATURES, is_usable
-from huddle.operators.latest import current_team_games
+from huddle.operators.latest import current_team_games, distinct_lines
 from huddle.sources.tables import read_table
 
 # A DuckDB statement of the current line of each team-game, shared by the SQL below.
@@ -207,3 +207,44 @@ WHERE NOT coalesce(has_home IS NOT NULL AND has_away IS NOT NULL
           OR (home_code = 'L' AND away_code = 'W' AND home_points < away_points)
           OR (home_code = 'T' AND away_code = 'T' AND home_points = away_points)), false)
 """
+
+
+LEADERS = {"rusher": "rushing_yards", "passer": "passing_yards", "receiver": "receiving_yards"}
+
+
+def game_box_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For each side of every game: score, opponent's score, and the leading rusher, passer and receiver."""
+    current = current_team_games(read_table(spark, folder, "game_stats").select(
+        "game_id", "home_away", "team_id", "points_scored", "loaded_at", "stat_id"))
+    other = current.select("game_id", F.when(F.col("home_away") == "H", "A").when(F.col("home_away") == "A", "H").alias("home_away"),
+                           F.col("points_scored").alias("opponent_points"))
+    names = read_table(spark, folder, "team_lookup").groupBy("team_id").agg(F.min("team_long").alias("team_long"))
+    lines = distinct_lines(read_table(spark, folder, "player").select("line_id", "player_id", "game_id", "team_id", *LEADERS.values()))
+    # Most yards first, then the smallest line: one aggregate finds all three leaders.
+    best = {who: F.min(F.when(F.col(yards).isNotNull(), F.struct((-F.col(yards)).alias("less"), "line_id", "player_id"))).alias(who)
+            for who, yards in LEADERS.items()}
+    leaders = lines.where("team_id is not null").groupBy("game_id", "team_id").agg(*best.values())
+    return (current.join(other, ["game_id", "home_away"], "left").join(names, "team_id", "left").join(leaders, ["game_id", "team_id"], "left")
+            .select("game_id", "home_away", "team_id", "team_long", F.col("points_scored").alias("points"), "opponent_points",
+                    *(c for who in LEADERS for c in (F.col(f"{who}.player_id").alias(who), (-F.col(f"{who}.less")).alias(f"{who}_yards")))))
+
+
+GAME_BOX_SCORES_SQL = """
+WITH c AS (SELECT * FROM game_stats
+  QUALIFY row_number() OVER (PARTITION BY game_id, home_away ORDER BY loaded_at DESC, stat_id DESC) = 1),
+t AS (SELECT team_id, min(team_long) AS team_long FROM team_lookup GROUP BY team_id),
+l AS (SELECT DISTINCT line_id, player_id, game_id, team_id, rushing_yards, passing_yards, receiving_yards FROM player WHERE team_id IS NOT NULL),
+r AS (SELECT game_id, team_id, player_id AS rusher, rushing_yards AS rusher_yards FROM l WHERE rushing_yards IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id, team_id ORDER BY rushing_yards DESC, line_id) = 1),
+p AS (SELECT game_id, team_id, player_id AS passer, passing_yards AS passer_yards FROM l WHERE passing_yards IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id, team_id ORDER BY passing_yards DESC, line_id) = 1),
+v AS (SELECT game_id, team_id, player_id AS receiver, receiving_yards AS receiver_yards FROM l WHERE receiving_yards IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id, team_id ORDER BY receiving_yards DESC, line_id) = 1)
+SELECT c.game_id, c.home_away, c.team_id, t.team_long, c.points_scored AS points, o.points_scored AS opponent_points,
+       r.rusher, r.rusher_yards, p.passer, p.passer_yards, v.receiver, v.receiver_yards
+FROM c LEFT JOIN c o ON o.game_id = c.game_id AND o.home_away = CASE c.home_away WHEN 'H' THEN 'A' WHEN 'A' THEN 'H' END
+LEFT JOIN t ON t.team_id = c.team_id
+LEFT JOIN r ON r.game_id = c.game_id AND r.team_id = c.team_id
+LEFT JOIN p ON p.game_id = c.game_id AND p.team_id = c.team_id
+LEFT JOIN v ON v.game_id = c.game_id AND v.team_id = c.team_id
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from huddle.config import run_dir
 from huddle.functions.features import FEATURES, LABEL, all_features_usable, training_frame, win_label
 from huddle.ml import tree as T
-from huddle.ml.dependence import partial_dependence
+from huddle.ml.dependence import contributions, partial_dependence
 from huddle.sources.catalog import register_external_table
 from huddle.sources.checked import PLAIN, named_records
 from huddle.sources.store import write_table
@@ -139,6 +139,12 @@ def feature_partial_dependence(spark: SparkSession, folder: str) -> DataFrame:
     return partial_dependence(win_model(spark, folder), trainable_rows(read_table(spark, folder, "game_stats")))
 
 
+def prediction_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature moved the win tree's prediction for every training row, up or down."""
+    rows = contributions(win_model(spark, folder), trainable_rows(read_table(spark, folder, "game_stats"), "stat_id"))
+    return rows.select("stat_id", "base_value", "prediction", *(f"{f.lower()}_effect" for f in FEATURES))
+
+
 def season_error_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per season: rows, actual win rate, mean prediction and RMSE of the win tree."""
     frame = trainable_rows(read_table(spark, folder, "game_stats"), "season")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from huddle.config import run_dir
 from huddle.functions.features import FEATURES, bad_features, win_label
 from huddle.functions.text import fold_name
-from huddle.operators.latest import TEAM_GAME_KEY, DELIVERY_ORDER, latest_per_key
 from huddle.plans.players import player_lines_dedup_frame
 from huddle.sources.store import write_table
 from huddle.sources.tables import read_table
@@ -108,7 +107,3 @@ def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     folded = names.select("player_id", "player_name", fold_name("player_name").alias("clean"))
     return folded.groupBy("player_id").agg(
         F.count("*").alias("raw_names"), F.countDistinct("clean").alias("clean_names"))
-
-
-def current_team_games_frame(game_stats: DataFrame) -> DataFrame:
-    return latest_per_key(game_stats, TEAM_GAME_KEY, DELIVERY_ORDER)

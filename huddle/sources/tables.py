@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("team_lookup", "player", "game_stats", "score_requests", "landing_files")
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -14,9 +12,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the feed, read lazily so filters and projections reach the scan."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def register_views(spark: SparkSession, folder: str, names=TABLES) -> None:
-    """Expose the feed tables as temporary views under their own names."""
-    for name in names:
-        read_table(spark, folder, name).createOrReplaceTempView(name)

@@ -21,6 +21,7 @@ CASES = [
     (games.team_feature_averages, games.TEAM_FEATURE_AVERAGES_SQL),
     (games.weekly_points, games.WEEKLY_POINTS_SQL),
     (games.home_away_points, games.HOME_AWAY_POINTS_SQL),
+    (games.game_box_scores, games.GAME_BOX_SCORES_SQL),
     (games.game_result_conflicts, games.GAME_RESULT_CONFLICTS_SQL),
     (profiles.win_label_frame, profiles.WIN_LABEL_FRAME_SQL),
     (profiles.feature_vectors, profiles.FEATURE_VECTORS_SQL),
