@@ -11,6 +11,7 @@ from huddle.config import run_dir
 from huddle.functions.features import FEATURES, LABEL, is_usable, win_label
 from huddle.ml import tree as T
 from huddle.operators.latest import DELIVERY_ORDER, TEAM_GAME_KEY, current_team_games, distinct_lines
+from huddle.plans.requests import utc_day
 from huddle.sources.store import write_table
 from huddle.sources.tables import read_table
 
@@ -56,6 +57,28 @@ def stat_correction_log(spark: SparkSession, folder: str) -> DataFrame:
     return changed_values(lines, TEAM_GAME_KEY, DELIVERY_ORDER, "stat_id", CORRECTED)
 
 
+def delivery_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after its game each feed line came, and the share of lines that a wait of so many days would lose."""
+    delay = F.date_diff(utc_day("loaded_at"), "game_date").alias("delay_days")
+    lines = [distinct_lines(read_table(spark, folder, source).select(key, "game_date", "loaded_at"))
+             .select(F.lit(source).alias("source"), delay) for source, key in (("player", "line_id"), ("game_stats", "stat_id"))]
+    # The windows hold one row per delay, not per line.
+    days = lines[0].unionByName(lines[1]).groupBy("source", "delay_days").agg(F.count("*").alias("lines"))
+    later = Window.partitionBy("source").orderBy("delay_days").rowsBetween(1, Window.unboundedFollowing)
+    return (days.withColumn("later_lines", F.coalesce(F.sum("lines").over(later), F.lit(0)))
+            .withColumn("later_share", F.col("later_lines") / F.sum("lines").over(Window.partitionBy("source"))))
+
+
+DELIVERY_DELAY_PROFILE_SQL = """
+WITH l AS (SELECT DISTINCT 'player' AS source, line_id AS id, date_diff('day', game_date, CAST(timezone('UTC', loaded_at) AS DATE)) AS delay FROM player
+  UNION ALL SELECT DISTINCT 'game_stats', stat_id, date_diff('day', game_date, CAST(timezone('UTC', loaded_at) AS DATE)) FROM game_stats)
+SELECT a.source, CAST(a.delay AS INTEGER) AS delay_days, a.lines,
+       (SELECT count(*) FROM l WHERE l.source = a.source AND l.delay > a.delay) AS later_lines,
+       (SELECT count(*) FILTER (WHERE l.delay > a.delay) / count(*) FROM l WHERE l.source = a.source) AS later_share
+FROM (SELECT source, delay, count(*) AS lines FROM l GROUP BY source, delay) a
+"""
+
+
 def form_before(lines: DataFrame, features=FEATURES) -> DataFrame:
     """``lines`` with each feature replaced by its mean over the team's earlier games of the season, and ``prior_games``.
 

@@ -15,6 +15,7 @@ from huddle.config import run_dir
 from huddle.functions.features import FEATURES, LABEL, all_features_usable, training_frame, win_label
 from huddle.ml import tree as T
 from huddle.ml.dependence import contributions, partial_dependence
+from huddle.operators.latest import DELIVERY_ORDER, TEAM_GAME_KEY, current_team_games
 from huddle.sources.catalog import register_external_table
 from huddle.sources.checked import PLAIN, named_records
 from huddle.sources.store import write_table
@@ -154,6 +155,19 @@ def season_error_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("prediction").alias("mean_prediction"), _rmse().alias("rmse"))
 
 
+def team_win_probability_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and season, the win tree's mean prediction over current games, against the share of games won.
+
+    ``gap`` is positive where the model overrates the team.
+    """
+    current = current_team_games(read_table(spark, folder, "game_stats").select(
+        *TEAM_GAME_KEY, *DELIVERY_ORDER, "team_id", "season", "win_loss", *(f.lower() for f in FEATURES)))
+    scored = win_model(spark, folder).transform(trainable_rows(current.where("team_id is not null"), "team_id", "season"))
+    return (scored.groupBy("team_id", "season")
+            .agg(F.count("*").alias("games"), F.avg(LABEL).alias("win_share"), F.avg("prediction").alias("mean_prediction"))
+            .withColumn("gap", F.col("mean_prediction") - F.col("win_share")))
+
+
 def holdout_season_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Train on earlier seasons, test on the latest; compare with a constant baseline."""
     frame = trainable_rows(read_table(spark, folder, "game_stats"), "season")

@@ -18,7 +18,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    # A table split by columns has no file if it has no rows, so its columns are stated.
+    return (reader.schema(df.schema) if partition_by else reader).parquet(path)
 
 
 def write_bucketed(df: DataFrame, database: str, table: str, location: str, keys: list[str], buckets: int) -> DataFrame:
