@@ -1,11 +1,12 @@
 """Remove passages that repeat across documents, found as runs of several sentences.
 
-Runs of at least three consecutive sentences and 20 words are hashed: the
+Runs of at least three consecutive sentences and 30 words are hashed: the
 shortest that starts at each sentence, and the shortest that ends there. A run that an earlier document has, or the same
 document further up, is removed; its first appearance stays. Long sentences are
 cut after the word with the smallest hash of every few words, so copies of a
 passage are cut alike even where its first or last sentence continues differently,
-and copies of more than 50 words always have a run in common.
+and copies of more than 50 words always have a run in common. A sentence of fewer than 30
+words that documents share by itself stays, since its parts don't make a run.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from huddle.llm.words import mixed, word_bounds, word_hashes
 from huddle.sources.tables import read_table
 
 SENTENCES = 3           # fewest sentences of a run
-WORDS = 20              # fewest words of a run
-LONG_SENTENCE = 12      # sentences with more words are cut
+WORDS = 30              # fewest words of a run; up to 51 - 2 * LONG_SENTENCE, copies of 51 words share one
+LONG_SENTENCE = 10      # sentences with more words are cut
 CUT_WINDOW = 7          # after at least one of any so many neighbouring words
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -111,7 +111,56 @@ def test_copies_of_51_words_share_a_run_whatever_surrounds_them():
         passage, at = words(51), dice.randint(0, 20)
         while turn % 3 and at < 51:     # every third passage has no sentence ends
             passage[at] += "."
-            at += dice.choice([12, 12, 13, dice.randint(1, 30)])
+            at += dice.choice([10, 10, 11, dice.randint(1, 30)])
         around = [words(dice.randint(0, 30)) + passage + words(dice.randint(0, 30)) for _ in range(2)]
         one, other = (set(repeated_passages.sentence_runs(" ".join(w).encode())[2].tolist()) for w in around)
         assert one & other, " ".join(passage)
+
+
+def _removed_words(texts):
+    """Brute force: the words of each text that lie in a run of an earlier text, or of the same one further up."""
+    seen, out = set(), []
+    for text in texts:
+        words = SPACE.findall(text)
+        hashes = repeated_passages.mixed(repeated_passages.word_hashes([w.encode() for w in words])).tolist() if words else []
+        width, ends, start = repeated_passages.CUT_WINDOW, {0, len(words)}, 0
+        for i, word in enumerate(words):
+            if word[-1] in ".!?" or i == len(words) - 1:
+                ends.add(i + 1)
+                if i + 1 - start > repeated_passages.LONG_SENTENCE:
+                    ends |= {k + 1 for k in range(start, i + 1) if any(
+                        hashes[k] == min(hashes[a:a + width]) for a in range(max(0, k - width + 1), min(k, len(words) - width) + 1))}
+                start = i + 1
+        places = sorted(ends)
+        whole = lambda a, b: b - a >= repeated_passages.SENTENCES and places[b] - places[a] >= repeated_passages.WORDS
+        runs = {(a, b) for a in range(len(places)) for b in range(a + 1, len(places))
+                if whole(a, b) and not (whole(a + 1, b) and whole(a, b - 1))}
+        gone, own = set(), set()
+        for a, b in sorted(runs):
+            run = tuple(words[places[a]:places[b]])
+            if run in seen or run in own:
+                gone |= set(range(places[a], places[b]))
+            own.add(run)
+        seen |= own
+        out.append([w for i, w in enumerate(words) if i not in gone])
+    return out
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    dice = random.Random(21)
+    parts = [_prose(dice, dice.randint(1, 8)) for _ in range(12)] + [" ".join(_words(dice, 70))]
+    texts = [" ".join(dice.choice(parts) if dice.random() < 0.4 else _prose(dice, dice.randint(1, 4)) for _ in range(dice.randint(0, 9)))
+             for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(7)
+    left = {r.doc_id: SPACE.findall(r.text) for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    assert [left[i] for i in range(60)] == _removed_words(texts)
+    assert sum(map(len, left.values())) < sum(len(SPACE.findall(t)) for t in texts)
+
+
+def test_a_shared_sentence_stays(spark):
+    dice = random.Random(22)
+    ended = lambda n: " ".join("".join(dice.choices("abcdefghijklmnop", k=5)) for _ in range(n)) + "."
+    shared = [ended(n) for n in range(15, 30)]
+    texts = [f"{ended(14)} {sentence} {ended(17)}" for sentence in shared * 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(docs).collect()} == dict(enumerate(texts))
