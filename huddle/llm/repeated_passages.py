@@ -126,8 +126,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "repeated-passages")
     rows = docs.select(F.struct("*").alias("row"), node_id().alias("node"), "text")
     runs = scratch.stage(rows.select("node", "text").mapInPandas(_runs, "node long, run long"))
-    firsts = (runs.groupBy("run").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-              .where("first < last").select("run", "first"))
+    # Staged, so that both sides of the join below are shuffled for it alone: adaptive execution
+    # can then split a run that very many documents have.
+    firsts = scratch.stage(runs.groupBy("run").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+                           .where("first < last").select("run", "first"))
     known = scratch.stage(runs.join(firsts, "run").where("node > first")
                           .groupBy("node").agg(F.collect_set("run").alias("known")))
     scratch.keep(known)
