@@ -4,7 +4,7 @@ All ways to cut a word into pieces form a lattice. Forward filtering sums the
 probability of every path to each place in the word; backward sampling then
 draws one path in proportion to its probability. The row's key seeds the dice,
 so a text is always cut alike, whatever the partitions. The forward sums of many new words
-are computed together with numpy and kept; so are the backward steps of all words of a text drawn.
+are computed together with numpy and kept, and the backward steps of many texts are drawn together.
 
 Pieces come from a byte-pair model, which ranks them but gives no
 probabilities; a piece of rank r counts as having a share of 1 / (r + 10).
@@ -18,9 +18,7 @@ import functools
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
@@ -34,10 +32,14 @@ DEFAULT_MODEL = "$TOKENIZER_DIR/piece_bpe_32k.model"
 SHARPNESS = 1.0         # above 1, likely pieces are preferred more; near 0, all cuts are alike
 NO_PIECE = 1e-6         # weight of a character that has to be written as bytes
 MARK = "▁"         # stands for a space in pieces
-PLACES_KEPT = 1_500_000 # places in words whose sums a worker keeps at hand, about 50 bytes each
+PLACES_KEPT = 1_500_000 # places in words whose sums a worker keeps at hand, about 40 bytes each
+TEXTS_AT_ONCE = 100
+NOTHING = np.iinfo(np.int32).min
 
 #: Spaces with the characters up to the next one.
 _WORD = re.compile(rf"{MARK}*[^{MARK}]+|{MARK}+")
+#: Stands for a space mark in the text itself; no text can hold this code.
+_OWN_MARK = "\ud800"
 
 
 class Lattice:
@@ -45,7 +47,7 @@ class Lattice:
 
     def __init__(self, path: str, sharpness: float):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.ids, self.pieces, self.bytes = {}, [b""] * len(model), np.zeros(256, np.int64)
+        self.ids, self.pieces, self.bytes = {}, [b""] * len(model), np.zeros(256, np.int32)
         for i in range(len(model)):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -56,47 +58,67 @@ class Lattice:
                 self.pieces[i] = piece.replace(MARK, " ").encode()
         first = min(self.ids.values())
         self.weights = {p: (1 / (i - first + 10)) ** sharpness for p, i in self.ids.items()}
-        self.finder = ahocorasick.Automaton()
-        for k, piece in enumerate(self.weights):
-            self.finder.add_word(piece, k)
-        self.finder.make_automaton()
-        # Of each piece that the finder names by its number.
-        self.piece_ids = np.fromiter(self.ids.values(), np.int64)
-        self.piece_weights = np.fromiter(self.weights.values(), np.float64)
-        self.piece_lengths = np.fromiter(map(len, self.weights), np.int64)
         self._clear()
 
+    @functools.cached_property
+    def tree(self) -> tuple[np.ndarray, ...]:
+        """Pieces as a tree of characters: sorted keys of (node, character), the node each leads to, and of
+        every node the id and weight of the piece that ends there (-1 and 0 without one)."""
+        edges: dict[int, int] = {}
+        ids, weights = [-1], [0.0]
+        for piece, i in self.ids.items():
+            node = 0
+            for c in piece:
+                node = edges.setdefault(node << 21 | ord(c), len(ids))
+                if node == len(ids):
+                    ids.append(-1)
+                    weights.append(0.0)
+            ids[node], weights[node] = i, self.weights[piece]
+        keys = np.fromiter(edges, np.int64, len(edges))
+        order = np.argsort(keys)
+        nodes = np.fromiter(edges.values(), np.int64, len(edges))[order]
+        return np.append(keys[order], np.iinfo(np.int64).max), nodes, np.array(ids, np.int32), np.array(weights)
+
     def _clear(self) -> None:
-        # Each character of a word is a place; a word's start is one more. The
-        # steps that lead to a place are stored together: cumulative probability
-        # plus the place's number, the piece, and its length.
+        # Each character of a word is a place; a word's start is one more. The steps that
+        # lead to a place are stored together, likely ones first: cumulative probability, piece, and length.
         self.words: dict[str, int] = {}     # the number of each word's last place
-        self.places = 0
-        self.shares, self.steps = [np.empty(0)], [np.empty((0, 2), np.int32)]
+        self.first = np.empty(0, np.int32)  # the first step to each place; -1 for a word's start
+        self.reached, self.step_ids, self.step_lengths = np.empty(0, np.float32), np.empty(0, np.int32), np.empty(0, np.int32)
+
+    def _steps(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every piece at every place of a text that ends in a space: last place, id, weight, length."""
+        keys, nodes, ids, weights = self.tree
+        at, node, found, length = np.flatnonzero(codes != 32), 0, [], 0
+        while len(at):
+            key = node << 21 | codes[at + length]
+            edge = np.searchsorted(keys, key)
+            held = np.flatnonzero(keys[edge] == key)
+            at, node = at[held], nodes[edge[held]]
+            whole = np.flatnonzero(ids[node] >= 0)
+            found.append((at[whole] + length, ids[node[whole]], weights[node[whole]], np.full(len(whole), length + 1)))
+            length += 1
+        missing = [ord(c) for c in set(map(chr, np.unique(codes))).difference(self.ids, " ")]
+        alone = np.flatnonzero(np.isin(codes, missing))     # characters that have to be written as bytes
+        as_bytes = np.where(codes[alone] < 128, self.bytes[np.minimum(codes[alone], 127)], -codes[alone])
+        found.append((alone, as_bytes, np.full(len(alone), NO_PIECE), np.ones(len(alone), np.int64)))
+        return tuple(map(np.concatenate, zip(*found)))
 
     def learn(self, words: list[str]) -> None:
         """Forward filtering of all ``words`` together, place by place from their starts."""
         if not words:
             return
-        text = " ".join(words) + " "        # no piece holds a space, so none crosses words
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-        found = np.fromiter(chain.from_iterable(self.finder.iter(text)), np.int64).reshape(-1, 2)
-        ends, piece = found[:, 0], found[:, 1]
-        missing = [ord(c) for c in set(text).difference(self.ids, " ")]
-        alone = np.flatnonzero(np.isin(codes, missing))     # characters that have to be written as bytes
-        as_bytes = np.where(codes[alone] < 128, self.bytes[np.minimum(codes[alone], 127)], -codes[alone])
-        ends = np.concatenate([ends, alone])
-        ids = np.concatenate([self.piece_ids[piece], as_bytes])
-        weights = np.concatenate([self.piece_weights[piece], np.full(len(alone), NO_PIECE)])
-        lengths = np.concatenate([self.piece_lengths[piece], np.ones(len(alone), np.int64)])
-
+        # No piece holds a space, so none crosses words.
+        codes = np.frombuffer((" ".join(words) + " ").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        ends, ids, weights, lengths = self._steps(codes)
         stops = np.flatnonzero(codes == 32)
         starts = np.append(0, stops[:-1] + 1)
-        within = ends - starts[np.searchsorted(stops, ends)]
-        order = np.lexsort((ends, within))
-        ends, ids, weights, lengths, within = (x[order] for x in (ends, ids, weights, lengths, within))
+        within = np.arange(len(codes)) - np.repeat(starts, stops - starts + 1)
+        order = np.argsort(within[ends] * len(codes) + ends)
+        ends, ids, weights, lengths = (x[order] for x in (ends, ids, weights, lengths))
         first = np.flatnonzero(np.append(True, ends[1:] != ends[:-1]))      # of the steps to each place
-        level = np.append(np.flatnonzero(np.append(True, within[first][1:] != within[first][:-1])), len(first))
+        depth = within[ends[first]]
+        level = np.append(np.flatnonzero(np.append(True, depth[1:] != depth[:-1])), len(first))
         first = np.append(first, len(ends))
 
         # Sums are kept as shares of the place before, with the logarithm of what was taken out.
@@ -109,59 +131,58 @@ class Lattice:
             parts[steps] = terms / np.repeat(total, np.diff(first[a:b + 1]))
             logs[at[begin] + 1] = logs[at[begin]] + np.log(total)
 
-        order = np.argsort(ends, kind="stable")
+        order = np.argsort(ends - parts / 2)
         ends, parts = ends[order], parts[order]
-        last = np.append(ends[1:] != ends[:-1], True)
+        new = np.append(True, ends[1:] != ends[:-1])
         reached = np.cumsum(parts)
-        before = np.append(0, reached[last][:-1])[np.cumsum(last) - last]
-        self.shares.append(self.places + ends + 1 + np.where(last, 1.0, np.minimum(reached - before, 1.0)))
-        self.steps.append(np.stack([ids[order], lengths[order]], axis=1).astype(np.int32))
-        self.words.update(zip(words, (self.places + stops).tolist()))
-        self.places += len(codes) + 1
-
-    def prepare(self, texts: list[str]) -> None:
-        """Learn the words of ``texts`` that aren't at hand, all at once."""
-        if self.places > PLACES_KEPT:
-            self._clear()
-        words = {w for t in texts for plain in t.split(MARK) for w in _WORD.findall(plain.replace(" ", MARK))}
-        self.learn(sorted(words.difference(self.words)))
-
-    def _known_steps(self) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.shares) > 1:
-            self.shares, self.steps = [np.concatenate(self.shares)], [np.concatenate(self.steps)]
-        return self.shares[0], self.steps[0]
+        reached -= (reached - parts)[new][np.cumsum(new) - 1]
+        reached[np.append(new[1:], True)] = 2       # the last step is taken by all that are left
+        known, places = len(self.reached), len(self.first)
+        leads = np.full(len(codes) + 1, -1, np.int32)
+        leads[ends[new] + 1] = known + np.flatnonzero(new)
+        self.first = np.append(self.first, leads)
+        self.reached = np.append(self.reached, reached.astype(np.float32))
+        self.step_ids = np.append(self.step_ids, ids[order].astype(np.int32))
+        self.step_lengths = np.append(self.step_lengths, lengths[order].astype(np.int32))
+        self.words.update(zip(words, (places + stops).tolist()))
 
     def sample(self, text: str, key: int) -> np.ndarray:
         """Piece ids of one sampled segmentation; ``key`` seeds the dice."""
-        parts = []
-        for k, plain in enumerate(text.split(MARK)):
-            if k:
-                parts.append(self.bytes[list(MARK.encode())])
-            parts.append(self._sample(plain, key + k))
-        return np.concatenate(parts).astype(np.int32)
-
-    def _sample(self, text: str, key: int) -> np.ndarray:
-        words = _WORD.findall(text.replace(" ", MARK))
-        if not self.words.keys() >= set(words):
-            self.prepare([text])
+        return self.sample_all([text], [key])[0]
+
+    def sample_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """Piece ids of one sampled segmentation of each text; its key seeds its dice, one for each character."""
+        if len(self.first) > PLACES_KEPT:
+            self._clear()
+        words = [w for t in texts for w in _WORD.findall(t.replace(MARK, _OWN_MARK).replace(" ", MARK))]
+        self.learn(sorted(set(words).difference(self.words)))
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        dice = np.concatenate([np.random.Generator(np.random.PCG64(k & (1 << 64) - 1)).random(n, np.float32)
+                               for k, n in zip(keys, sizes.tolist())])
+        drawn = np.full(len(dice), NOTHING, np.int32)       # the piece that ends at each character
         at = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
-        shares, steps = self._known_steps()
-        start, word = at - np.fromiter(map(len, words), np.int64, len(words)), np.arange(len(at))
-        found, order = [], []
-        dice = np.random.Generator(np.random.PCG64(key & (1 << 64) - 1))
-        while len(word):
-            chosen = steps[np.searchsorted(shares, at + dice.random(len(at)), side="right")]
-            found.append(chosen[:, 0])
-            order.append((word << 32) - len(order))      # pieces are drawn from the word's end
-            at = at - chosen[:, 1]
-            more = at > start
-            word, at, start = word[more], at[more], start[more]
-        if not found:
-            return np.empty(0, np.int64)
-        out = np.concatenate(found)[np.argsort(np.concatenate(order))]
-        if (out < 0).any():     # characters without a piece
-            return np.concatenate([self.bytes[list(chr(-x).encode())] if x < 0 else [x] for x in out.tolist()])
-        return out
+        end = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) - 1
+        step = self.first[at]
+        while len(step):
+            chance = dice[end]
+            late = np.flatnonzero(self.reached[step] <= chance)
+            while len(late):
+                step[late] += 1
+                late = late[self.reached[step[late]] <= chance[late]]
+            drawn[end] = self.step_ids[step]
+            length = self.step_lengths[step]
+            at, end = at - length, end - length
+            step = self.first[at]
+            more = np.flatnonzero(step >= 0)
+            at, end, step = at[more], end[more], step[more]
+        return [self._with_bytes(part[part != NOTHING]) for part in np.split(drawn, np.cumsum(sizes)[:-1])]
+
+    def _with_bytes(self, ids: np.ndarray) -> np.ndarray:
+        """Write characters without a piece, given as negative codes, as bytes."""
+        if not len(ids) or ids.min() >= 0:
+            return ids
+        return np.concatenate([self.bytes[list(chr(-x).replace(_OWN_MARK, MARK).encode())] if x < 0 else [x]
+                               for x in ids.tolist()]).astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode()
@@ -181,12 +202,13 @@ def encode(docs: DataFrame, model: str = DEFAULT_MODEL, sharpness: float = SHARP
     """
     @F.pandas_udf("array<int>")
     def cut(keys: pd.Series, texts: pd.Series) -> pd.Series:
-        lattice, out = load(model, sharpness), []
-        for start in range(0, len(texts), 100):
-            part = texts.iloc[start:start + 100]
-            lattice.prepare(part.dropna().tolist())
-            out += [None if t is None else lattice.sample(t, k) for k, t in zip(keys.iloc[start:start + 100], part)]
-        return pd.Series(out, dtype=object)
+        lattice, out = load(model, sharpness), pd.Series(None, texts.index, dtype=object)
+        given = np.flatnonzero(texts.notna())
+        for start in range(0, len(given), TEXTS_AT_ONCE):
+            part = given[start:start + TEXTS_AT_ONCE]
+            for k, pieces in zip(part, lattice.sample_all(texts.iloc[part].tolist(), keys.iloc[part].tolist())):
+                out.iat[k] = pieces
+        return out
 
     return docs.withColumn("pieces", cut(F.xxhash64("doc_id"), "text"))
 
