@@ -33,8 +33,8 @@ SHARPNESS = 1.0         # above 1, likely pieces are preferred more; near 0, all
 NO_PIECE = 1e-6         # weight of a character that has to be written as bytes
 MARK = "▁"         # stands for a space in pieces
 PLACES_KEPT = 1_500_000 # places in words whose sums a worker keeps at hand, about 40 bytes each
-TEXTS_AT_ONCE = 100
-NOTHING = np.iinfo(np.int32).min
+TEXTS_AT_ONCE = 100     # whose pieces are drawn together
+NOTHING = np.iinfo(np.int32).min    # no piece ends at this character
 
 #: Spaces with the characters up to the next one.
 _WORD = re.compile(rf"{MARK}*[^{MARK}]+|{MARK}+")
@@ -202,13 +202,13 @@ def encode(docs: DataFrame, model: str = DEFAULT_MODEL, sharpness: float = SHARP
     """
     @F.pandas_udf("array<int>")
     def cut(keys: pd.Series, texts: pd.Series) -> pd.Series:
-        lattice, out = load(model, sharpness), pd.Series(None, texts.index, dtype=object)
+        lattice, out = load(model, sharpness), [None] * len(texts)
         given = np.flatnonzero(texts.notna())
         for start in range(0, len(given), TEXTS_AT_ONCE):
             part = given[start:start + TEXTS_AT_ONCE]
             for k, pieces in zip(part, lattice.sample_all(texts.iloc[part].tolist(), keys.iloc[part].tolist())):
-                out.iat[k] = pieces
-        return out
+                out[k] = pieces
+        return pd.Series(out, dtype=object)
 
     return docs.withColumn("pieces", cut(F.xxhash64("doc_id"), "text"))
 
