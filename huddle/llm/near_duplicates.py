@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm.components import connected_components
-from huddle.llm.staging import Scratch
+from huddle.llm.staging import Scratch, join_groups
 from huddle.llm.words import shingle_set
 from huddle.sources.tables import read_table
 
@@ -223,8 +223,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         lambda frames: _sketches(frames, words, bands),
         "doc_id long, node long, n_shingles long, set_id binary, bands array<long>"))
 
-    firsts = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("node").alias("first"))
-    known = scratch.stage(rows.join(firsts, "set_id").select(
+    firsts = scratch.stage(rows.where("n_shingles > 0").groupBy("set_id")
+                           .agg(F.min("node").alias("first"), F.count("*").alias("size")))
+    known = scratch.stage(join_groups(rows, firsts, ["set_id"]).select(
         "node", "first", "n_shingles", F.when(F.col("node") == F.col("first"), F.col("bands")).alias("bands")))
     copies = known.where("node <> first").select(F.col("node").alias("u"), F.col("first").alias("v")).distinct()
     sketches = known.where("node = first").select("node", "n_shingles", "bands").dropDuplicates(["node", "bands"])

@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm.staging import Scratch, numbered
+from huddle.llm.staging import Scratch, join_groups, numbered
 from huddle.sources.tables import read_table
 
 SHARDS = 8
@@ -68,21 +68,22 @@ def propagate(nodes: DataFrame, links: DataFrame, scratch: Scratch, shards: int
     spark = scratch.spark
     links = scratch.stage(links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))))
     state = scratch.stage(nodes.select("node", F.pmod("node", F.lit(shards)).cast("int").alias("shard"))
-                          .join(links.select(F.col("u").alias("node")).distinct().withColumn("linked", F.lit(True)), "node", "left"))
+                          .join(links.groupBy(F.col("u").alias("node")).agg(F.count("*").alias("linked")), "node", "left"))
     for turn in count():
-        votes = (links.join(state.select(F.col("node").alias("v"), F.col("shard").alias("target")), "v")
+        linked = state.where("linked is not null")
+        votes = (join_groups(links, linked.select(F.col("node").alias("v"), F.col("shard").alias("target"), "linked"), ["v"], "linked")
                  .groupBy("u", "target").agg(F.count("*").alias("votes")))
-        own = state.where("linked").select(F.col("node").alias("u"), "shard")
-        wish = (votes.join(own, "u").groupBy("u", "shard")
+        own = linked.select(F.col("node").alias("u"), "shard", "linked")
+        wish = (votes.join(own, "u").groupBy("u", "shard", "linked")
                 .agg(F.max(F.struct("votes", (-F.col("target")).alias("low"))).alias("best"),
                      F.sum(F.expr("if(target = shard, votes, 0)")).alias("here"))
                 .where("best.votes > here")
-                .select(F.col("u").alias("node"), "shard", (-F.col("best.low")).alias("target")))
+                .select(F.col("u").alias("node"), "shard", (-F.col("best.low")).alias("target"), "linked"))
         wish = scratch.stage(wish)
         loose = state.where("linked is null").select("node", "shard")
         free = {r["shard"]: r["count"] for r in loose.groupBy("shard").count().collect()}
-        rivals = (links.distinct().join(wish.withColumnRenamed("node", "u"), "u")
-                  .join(wish.toDF("v", "rival_shard", "rival_target"), "v"))
+        wished = scratch.stage(join_groups(links, wish.withColumnRenamed("node", "u"), ["u"], "linked").drop("linked").distinct())
+        rivals = scratch.stage(join_groups(wished, wish.toDF("v", "rival_shard", "rival_target", "linked"), ["v"], "linked"))
         if not _can_move(wish, rivals, free):
             break
         asks = lambda node: F.pmod(F.xxhash64(node, F.lit(turn)), F.lit(4)) > 0
@@ -116,8 +117,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash")))
     rows = scratch.stage(numbered(rows, [], [F.col(c) for c in rows.columns], "node"))
     same = ["text_hash", "text_crc32", "size"]
-    firsts = rows.groupBy(*same).agg(F.min("node").alias("v"), F.count("*").alias("n")).where("n > 1").drop("n")
-    links = rows.join(firsts, same).where("node <> v").select(F.col("node").alias("u"), "v")
+    firsts = scratch.stage(rows.groupBy(*same).agg(F.min("node").alias("v"), F.count("*").alias("n")).where("n > 1"))
+    links = join_groups(rows, firsts, same, "n").where("node <> v").select(F.col("node").alias("u"), "v")
     dealt = scratch.stage(rows.join(propagate(rows, links, scratch, shards), "node"))
     return (numbered(dealt, ["shard"], [F.col("node")], "slot")
             .select("doc_id", "size", "text_crc32", "shard", "slot"))

@@ -47,6 +47,22 @@ class Scratch:
                 del self._tables[path]
 
 
+HOT_GROUPS = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str = "size") -> DataFrame:
+    """``rows`` joined with ``groups``, which hold one row per key with the count of ``rows`` that have it in ``size``.
+
+    Groups of more than one in ``HOT_GROUPS`` rows are sent to all tasks: there can't be more of them than
+    that. So no task has to take all rows of a hot key. Both tables are read twice and should be staged.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_hot = F.col(size) * HOT_GROUPS > total
+    hot = F.broadcast(groups.where(is_hot))
+    others = rows.join(hot.select(*keys), list(keys), "left_anti").join(groups.where(~is_hot), list(keys))
+    return rows.join(hot, list(keys)).unionByName(others)
+
+
 def slices(spark: SparkSession) -> int:
     """Into how many slices a hot group is split: the session's shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
