@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.staging import Scratch, join_groups
+from huddle.llm.staging import Scratch
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -15,14 +15,14 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     a node under its smallest neighbour, first the larger ones, then the rest,
     until only stars remain; the rounds grow with the logarithm of the data.
     Neighbourhoods are only ever reduced to their minimum and joined back,
-    never gathered, and the links of a hub are joined where they are.
+    never gathered; but the links of a hub, two numbers each, do meet in one task.
     """
     links = scratch.stage(
         edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct())
     before = None
     while (state := _state(links)) != before:
         before = state
-        links = scratch.stage(_small_stars(scratch.stage(_large_stars(links, scratch)), scratch))
+        links = scratch.stage(_small_stars(_large_stars(links)))
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
 
@@ -31,14 +31,14 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
-def _large_stars(links: DataFrame, scratch: Scratch) -> DataFrame:
+def _large_stars(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = scratch.stage(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count("*").alias("size")))
-    return (join_groups(both, least, ["u"]).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return (both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .distinct())
 
 
-def _small_stars(links: DataFrame, scratch: Scratch) -> DataFrame:
-    least = scratch.stage(links.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("size")))
-    moved = join_groups(links, least, ["u"]).where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+def _small_stars(links: DataFrame) -> DataFrame:
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
