@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.config import run_dir
+from huddle.sources.alike import alike_files, file_id, many_paths
 from huddle.sources.catalog import ensure_database, is_identifier, quote, register_external_table
 from huddle.sources.escaped_csv import read_escaped_csv
 from huddle.sources.landing import KNOWN_FORMATS, data_record_count, eligible, extension, list_folder, with_problems
@@ -27,7 +28,7 @@ from huddle.sources.store import write_table
 
 
 FOLDER_FORMATS = (*KNOWN_FORMATS, "parquet", "orc")
-AT_ONCE = 8         # files read at the same time
+AT_ONCE = 8         # groups of files read at the same time
 
 
 def _copy_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -39,15 +40,17 @@ def _copy_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch
 
 
-def _visible(spark: SparkSession, path: str) -> str:
-    """``path``, or that of a copy if the name begins with an underscore: Spark's readers skip such files."""
-    name = path.rsplit("/", 1)[-1]
-    if not name.startswith("_") or "=" in name:
-        return path
-    copy = f"{run_dir(spark, 'renamed-files')}/file{name}"
-    pair = [re.sub("^(file:)?/+", "file:///", p) for p in (path, copy)]
-    spark.createDataFrame([pair], "source string, target string").mapInPandas(_copy_files, "source string, target string").collect()
-    return copy
+def _visible(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths, with that of a copy where the name begins with an underscore: Spark's readers skip such files."""
+    copies = {}
+    for path in paths:
+        name = path.rsplit("/", 1)[-1]
+        if name.startswith("_") and "=" not in name:
+            copies[path] = f"{run_dir(spark, 'renamed-files')}/file{name}"
+    if copies:
+        pairs = [[re.sub("^(file:)?/+", "file:///", p) for p in pair] for pair in copies.items()]
+        spark.createDataFrame(pairs, "source string, target string").mapInPandas(_copy_files, "source string, target string").count()
+    return [copies.get(p, p) for p in paths]
 
 
 def read_file(spark: SparkSession, path: str | list[str], file_type: str = "csv", infer_schema: bool = True,
@@ -61,7 +64,7 @@ def read_file(spark: SparkSession, path: str | list[str], file_type: str = "csv"
     hold only blanks. Very large files without such records can go without ``whole_files``."""
     fmt = file_type.lower()
     if escaped and fmt == "csv":
-        return read_escaped_csv(spark, [_visible(spark, p) for p in ([path] if isinstance(path, str) else path)], schema, mode)
+        return read_escaped_csv(spark, _visible(spark, [path] if isinstance(path, str) else path), schema, mode)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
@@ -71,7 +74,7 @@ def read_file(spark: SparkSession, path: str | list[str], file_type: str = "csv"
                   .option("sep", sep).option("escape", '"').option("multiLine", str(whole_files).lower()))
     if fmt in ("csv", "json"):
         reader = reader.option("mode", mode)
-    return reader.load([_visible(spark, p) for p in ([path] if isinstance(path, str) else path)])
+    return reader.load(_visible(spark, [path] if isinstance(path, str) else path))
 
 
 def ingest_file(spark: SparkSession, path: str, table: str, output_root: str, database: str,
@@ -93,6 +96,13 @@ def ingest_file(spark: SparkSession, path: str, table: str, output_root: str, da
     return spark.table(f"`{database}`.`{table}`")
 
 
+def read_alike(spark: SparkSession, paths: list[str], file_type: str = "csv", infer_schema: bool = True, mode: str = "PERMISSIVE") -> DataFrame:
+    """Read a group of :func:`huddle.sources.alike.alike_files`, with the columns and types that each of them has."""
+    # Spark infers whole CSV files in one task; one file has the types of all.
+    schema = read_file(spark, paths[0], file_type, infer_schema, mode=mode).schema if file_type == "csv" else None
+    return read_file(spark, paths, file_type, schema=schema, mode=mode)
+
+
 def plan_folder_ingest(listing: DataFrame, formats: tuple[str, ...] = KNOWN_FORMATS) -> DataFrame:
     """Decide the outcome of every listing entry, one folder per run.
 
@@ -161,17 +171,24 @@ def ingest_folder(spark: SparkSession, folder: str, output_root: str, database:
 def inferred_columns(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     """Inferred columns of CSV files: (path, position, column_name, data_type, rows).
 
-    ``files`` maps the path to report to the one to read. Each file is read with
-    its own header and types, several at a time; only these reach the Spark
-    driver. A file with no columns has no rows here.
+    ``files`` maps the path to report to the one to read. Each file has its own header
+    and types; files that are alike are read together, and only these columns reach
+    the Spark driver. A file with no columns has no rows here.
     """
-    def columns(path: str) -> list[tuple]:
-        data = read_file(spark, files[path])
-        rows = data.count()
-        return [(path, k, f.name, f.dataType.simpleString(), rows) for k, f in enumerate(data.schema.fields, 1)]
-
-    with ThreadPoolExecutor(AT_ONCE) as pool:
-        found = [row for rows in pool.map(columns, sorted(files)) for row in rows]
+    paths = sorted(files)
+    names: dict[str, list[str]] = {}
+    for path, shown in zip(paths, _visible(spark, [files[p] for p in paths])):
+        names.setdefault(shown, []).append(path)
+
+    def columns(group: list) -> list[tuple]:
+        data = read_alike(spark, [f.path for f in group])
+        rows = {r.file: r["count"] for r in data.groupBy(file_id().alias("file")).count().collect()}
+        return [(path, k, c.name, c.dataType.simpleString(), rows.get(f.file_id, 0))
+                for f in group for path in names[f.path] for k, c in enumerate(data.schema.fields, 1)]
+
+    groups = alike_files(spark, list(names))
+    with many_paths(spark), ThreadPoolExecutor(AT_ONCE) as pool:
+        found = sorted(row for rows in pool.map(columns, groups) for row in rows)
     return spark.createDataFrame(found, "path string, position int, column_name string, data_type string, rows long")
 
 

@@ -192,3 +192,26 @@ def test_records_of_blanks_are_kept(spark, tmp_path):
                                     "path string, folder string, name string, size long, is_dir boolean, content string")
     report = ingest.ingest_folders(spark, listing, str(tmp_path / "out"), "blanks_test", str(tmp_path)).first()
     assert report.row_count == spark.table("blanks_test.blanks").count() == 3
+
+
+def _jobs(spark, action):
+    """What ``action`` returns, and how many Spark jobs it took."""
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    return action(), len(set(tracker.getJobIdsForGroup(None)) - before)
+
+
+def test_types_of_many_files_take_few_jobs(spark, tmp_path):
+    # Made-up values that Spark's type inference treats in different ways.
+    values = ["7", "12345678901", "1.5", '"1,000"', " 7", "NaN", "true", "2020-01-05", "2020-01-05 10:11:12", "12:30", "31:12", "word", ""]
+    files = {}
+    for i in range(60):
+        path = tmp_path / f"drop {i}.csv"
+        path.write_text(f"A,B\n{values[i % 13]},x\n{values[i % 2 * i % 13]},y\n")
+        files[f"{i:02}"] = str(path)
+    found, jobs = _jobs(spark, lambda: ingest.inferred_columns(spark, files).collect())
+    alone = [(k, f.name, f.dataType.simpleString(), 2) for k, p in files.items() for f in ingest.read_file(spark, p).schema]
+    assert [(r.path, r.column_name, r.data_type, r.rows) for r in found] == alone
+    _, twice = _jobs(spark, lambda: ingest.inferred_columns(spark, files | {
+        f"again {k}": _write(tmp_path, f"again/{k}.csv", open(p).read()) for k, p in files.items()}).collect())
+    assert twice < jobs + 10
