@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -23,11 +24,11 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def register_external_table(spark: SparkSession, database: str, table: str, location: str,
-                            fmt: str = "parquet", columns: str | None = None) -> None:
+                            fmt: str = "parquet", columns: str | None = None, schema: StructType | None = None) -> None:
     """Drop the table if present, then register it over the files at ``location``.
 
-    ``columns`` declares names and types; without it they come from the files,
-    of which there must be one then.
+    ``columns`` or ``schema`` declares names and types; without them they come from the
+    files, of which there must be one then.
 
     Dropping an external table keeps its files. Re-registering after every
     overwrite matters: a registered table caches its file list.
@@ -35,6 +36,9 @@ def register_external_table(spark: SparkSession, database: str, table: str, loca
     ensure_database(spark, database)
     name = f"{quote(database)}.{quote(table)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if schema is not None:
+        spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
+        return
     escaped = location.replace("'", "\\'")
     listed = f"({columns}) " if columns else ""
     spark.sql(f"CREATE TABLE {name} {listed}USING {fmt} LOCATION '{escaped}'")

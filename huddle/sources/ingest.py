@@ -12,12 +12,13 @@ import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from huddle.config import run_dir
 from huddle.sources.alike import alike_files, file_id, many_paths
@@ -103,6 +104,35 @@ def read_alike(spark: SparkSession, paths: list[str], file_type: str = "csv", in
     return read_file(spark, paths, file_type, schema=schema, mode=mode)
 
 
+class StoredFile(NamedTuple):
+    location: str       # of its rows as Parquet; not there if it has none
+    schema: StructType
+
+
+def store_files(spark: SparkSession, paths: list[str], output_root: str, file_type: str = "csv", infer_schema: bool = True,
+                mode: str = "PERMISSIVE") -> dict[str, StoredFile]:
+    """Store each CSV or JSON-lines file as a Parquet folder of its own, with the columns and types of that file.
+
+    Files that are alike are read and written together, so the number of jobs
+    follows that of different layouts, not that of files.
+    """
+    shown = dict(zip(_visible(spark, paths), paths))
+
+    def store(numbered) -> dict[str, StoredFile]:
+        k, files = numbered
+        data = read_alike(spark, [f.path for f in files], file_type, infer_schema, mode)
+        column = "source_file"
+        while column in (c.lower() for c in data.columns):
+            column += "_"
+        target = f"{output_root.rstrip('/')}/{file_type.lower()}-{k}"
+        data.withColumn(column, file_id()).write.mode("overwrite").partitionBy(column).parquet(target)
+        return {shown[f.path]: StoredFile(f"{target}/{column}={f.file_id}", data.schema) for f in files}
+
+    groups = alike_files(spark, list(shown), file_type)
+    with many_paths(spark), ThreadPoolExecutor(AT_ONCE) as pool:
+        return {path: stored for group in pool.map(store, enumerate(groups)) for path, stored in group.items()}
+
+
 def plan_folder_ingest(listing: DataFrame, formats: tuple[str, ...] = KNOWN_FORMATS) -> DataFrame:
     """Decide the outcome of every listing entry, one folder per run.
 
@@ -134,9 +164,9 @@ def ingest_folders(spark: SparkSession, listing: DataFrame, output_root: str, da
                    mode: str = "PERMISSIVE", escaped: bool = False) -> DataFrame:
     """Ingest every eligible file of each listed folder; report each entry.
 
-    Every file reported as ingested is read and written. Folders run in path
-    order, a few files of each at a time, and a later run replaces a table that an
-    earlier one wrote. Files are read from ``location_prefix + path``; tables are
+    Every file reported as ingested is read and written. Folders count as runs in path
+    order: a later one's table replaces that of an earlier one, so the catalog
+    ends with the last. Files are read from ``location_prefix + path``; tables are
     stored below ``output_root/tables`` and the report at ``output_root/report``.
     ``schemas`` declares columns by table name; other tables have theirs inferred.
     """
@@ -144,16 +174,30 @@ def ingest_folders(spark: SparkSession, listing: DataFrame, output_root: str, da
     root = output_root.rstrip("/")
     report = write_table(plan_folder_ingest(listing, formats), f"{root}/report")
     # One row per file: listing metadata only.
-    files = (report.where(F.col("status") == "ingested")
-               .select("table_name", "folder", "path", "ext").collect())
-
-    def ingest(r) -> None:
-        ingest_file(spark, location_prefix + r.path, r.table_name, f"{root}/tables", database, file_type=r.ext,
-                    schema=(schemas or {}).get(r.table_name), mode=mode, escaped=escaped)
-
+    files = sorted(report.where(F.col("status") == "ingested").select("folder", "path", "table_name", "ext").collect())
+
+    def declared(r) -> bool:
+        return r.table_name in (schemas or {}) or r.ext not in KNOWN_FORMATS or (escaped and r.ext == "csv")
+
+    stored: dict[str, StoredFile] = {}
+    for ext in KNOWN_FORMATS:
+        paths = [location_prefix + r.path for r in files if r.ext == ext and not declared(r)]
+        stored |= store_files(spark, paths, f"{root}/tables/inferred", ext, mode=mode)
+
+    def ingest(entries: list) -> None:
+        for r in entries:
+            if declared(r):
+                ingest_file(spark, location_prefix + r.path, r.table_name, f"{root}/tables", database, file_type=r.ext,
+                            schema=(schemas or {}).get(r.table_name), mode=mode, escaped=escaped)
+        if not declared(r):
+            location, schema = stored[location_prefix + r.path]
+            register_external_table(spark, database, r.table_name, location, schema=schema)
+
+    tables: dict[str, list] = {}
+    for r in files:
+        tables.setdefault(r.table_name.lower(), []).append(r)
     with ThreadPoolExecutor(AT_ONCE) as pool:
-        for _, entries in groupby(sorted(files, key=lambda r: (r.folder, r.path)), key=lambda r: r.folder):
-            list(pool.map(ingest, entries))
+        list(pool.map(ingest, tables.values()))
     return report.select("folder", "path", "name", "table_name", "status", "row_count")
 
 
@@ -236,5 +280,5 @@ def replace_table_each(spark: SparkSession, paths: list[str], table: str, output
     return result
 
 
-__all__ = ["KNOWN_FORMATS", "read_file", "ingest_file", "inferred_columns", "plan_folder_ingest", "ingest_folders",
+__all__ = ["KNOWN_FORMATS", "read_file", "ingest_file", "store_files", "inferred_columns", "plan_folder_ingest", "ingest_folders",
            "ingest_folder", "json_values", "replace_table_each"]

@@ -215,3 +215,18 @@ def test_types_of_many_files_take_few_jobs(spark, tmp_path):
     _, twice = _jobs(spark, lambda: ingest.inferred_columns(spark, files | {
         f"again {k}": _write(tmp_path, f"again/{k}.csv", open(p).read()) for k, p in files.items()}).collect())
     assert twice < jobs + 10
+
+
+def test_many_folders_take_few_jobs(spark, tmp_path):
+    rows = []
+    for i in range(40):
+        for name, text in (("games.csv", f"ID,NAME\n{i},a\n"), ("notes.json", f'{{"n": {i}}}\n')):
+            _write(tmp_path, f"in/w{i:02}/{name}", text)
+            rows.append((f"/in/w{i:02}/{name}", f"/in/w{i:02}/", name, len(text), False, text))
+    _write(tmp_path, "in/w99/games.csv", "LAST\n")
+    rows.append(("/in/w99/games.csv", "/in/w99/", "games.csv", 5, False, "LAST\n"))
+    listing = spark.createDataFrame(rows, "path string, folder string, name string, size long, is_dir boolean, content string")
+    report, jobs = _jobs(spark, lambda: ingest.ingest_folders(spark, listing, str(tmp_path / "out"), "many_test", str(tmp_path)).collect())
+    assert {r.status for r in report} == {"ingested"} and jobs < 60
+    assert spark.table("many_test.games").columns == ["LAST"] and spark.table("many_test.games").count() == 0
+    assert [tuple(r) for r in spark.table("many_test.notes").collect()] == [(39,)]
