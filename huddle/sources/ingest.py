@@ -269,15 +269,19 @@ def replace_table_each(spark: SparkSession, paths: list[str], table: str, output
                        database: str, infer_schema: bool = True) -> DataFrame:
     """Ingest the files one after another into one table, each replacing all rows and columns.
 
-    Every ingest overwrites the stored data and re-registers the table, so
-    reads after the last ingest see only the last file.
+    The files' rows are stored first, those of many files at a time. Then, in the given
+    order, each file's rows take the place of the table's and the table is registered
+    anew, so reads after the last ingest see only the last file.
     """
-    result = None
-    for path in paths:
-        result = ingest_file(spark, path, table, output_root, database, infer_schema=infer_schema)
-    if result is None:
+    if not is_identifier(table):
+        raise ValueError(f"table name {table!r} is not a valid identifier")
+    if not paths:
         raise ValueError("no files to ingest")
-    return result
+    stored = store_files(spark, paths, f"{output_root.rstrip('/')}/{table}", infer_schema=infer_schema)
+    for path in paths:
+        location, schema = stored[path]
+        register_external_table(spark, database, table, location, schema=schema)
+    return spark.table(f"{quote(database)}.{quote(table)}")
 
 
 __all__ = ["KNOWN_FORMATS", "read_file", "ingest_file", "store_files", "inferred_columns", "plan_folder_ingest", "ingest_folders",

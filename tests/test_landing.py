@@ -230,3 +230,9 @@ def test_many_folders_take_few_jobs(spark, tmp_path):
     assert {r.status for r in report} == {"ingested"} and jobs < 60
     assert spark.table("many_test.games").columns == ["LAST"] and spark.table("many_test.games").count() == 0
     assert [tuple(r) for r in spark.table("many_test.notes").collect()] == [(39,)]
+
+
+def test_weekly_files_take_few_jobs(spark, tmp_path):
+    paths = [_write(tmp_path, f"w{i}/player.csv", f"ID,NAME\n{i},a\n") for i in range(40)]
+    table, jobs = _jobs(spark, lambda: ingest.replace_table_each(spark, paths[::-1], "player", str(tmp_path / "out"), "many_weeks"))
+    assert [tuple(r) for r in table.collect()] == [(0, "a")] and jobs < 40
