@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from huddle.sources.catalog import quote
 
@@ -12,12 +15,12 @@ def column_counts(df: DataFrame) -> DataFrame:
     """One row per column: (column_name, column_type, rows, nulls, distinct_values).
 
     Distinct values are those that aren't NULL, compared exactly, all NaN as one.
-    They are counted in one pass over the table, pre-aggregated before the shuffle.
+    Each column is read and grouped on its own, so tasks hold the values of one column, not whole rows.
     """
-    fields = df.schema.fields
-    counts = df.agg(F.count("*").alias("rows"), *(f(quote(c.name)).alias(f"{kind}{k}") for k, c in enumerate(fields)
-                                                  for kind, f in (("filled", F.count), ("distinct", F.count_distinct))))
-    return counts.select(F.inline(F.array(*(F.struct(
-        F.lit(c.name).alias("column_name"), F.lit(c.dataType.simpleString()).alias("column_type"), F.col("rows"),
-        (F.col("rows") - F.col(f"filled{k}")).alias("nulls"), F.col(f"distinct{k}").alias("distinct_values"))
-        for k, c in enumerate(fields)))))
+    def counts(c: StructField) -> DataFrame:
+        values = df.groupBy(F.col(quote(c.name)).alias("value")).agg(F.count("*").alias("n"))
+        return values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                          F.count("value").alias("distinct_values")).select(
+            F.lit(c.name).alias("column_name"), F.lit(c.dataType.simpleString()).alias("column_type"), "rows", "nulls", "distinct_values")
+
+    return reduce(DataFrame.unionByName, map(counts, df.schema.fields))
