@@ -15,6 +15,7 @@ so decoding returns every text unchanged.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ DEFAULT_MODEL = "$TOKENIZER_DIR/piece_bpe_32k.model"
 SHARPNESS = 1.0         # above 1, likely pieces are preferred more; near 0, all cuts are alike
 NO_PIECE = 1e-6         # weight of a character that has to be written as bytes
 MARK = "▁"         # stands for a space in pieces
-PLACES_KEPT = 1_500_000 # places in words whose sums a worker keeps at hand, about 40 bytes each
+PLACES_KEPT = 1_500_000 # places in words whose sums a worker keeps at hand, about 30 bytes each
 TEXTS_AT_ONCE = 100     # whose pieces are drawn together
 NOTHING = np.iinfo(np.int32).min    # no piece ends at this character
 
@@ -57,79 +58,105 @@ class Lattice:
                 self.ids[piece] = i
                 self.pieces[i] = piece.replace(MARK, " ").encode()
         first = min(self.ids.values())
+        self.joined = np.frombuffer(b"".join(self.pieces), np.uint8)     # bytes of all pieces, for decoding
+        self.starts = np.append(0, np.cumsum(list(map(len, self.pieces)))).astype(np.int32)
+        self.sizes = np.ones(len(model), np.int32)      # in characters; what is written as bytes is one
+        self.sizes[list(self.ids.values())] = list(map(len, self.ids))
         self.weights = {p: (1 / (i - first + 10)) ** sharpness for p, i in self.ids.items()}
         self._clear()
 
     @functools.cached_property
     def tree(self) -> tuple[np.ndarray, ...]:
-        """Pieces as a tree of characters: sorted keys of (node, character), the node each leads to, and of
+        """Pieces as a tree of characters, all nodes' children in one table: the number of every character, where
+        each node's children start, and of each place in the table its parent and child; then of
         every node the id and weight of the piece that ends there (-1 and 0 without one)."""
-        edges: dict[int, int] = {}
+        children: list[dict[int, int]] = [{}]
         ids, weights = [-1], [0.0]
+        numbers = {c: k for k, c in enumerate(sorted(set().union(*self.ids)), 1)}      # 0: in no piece
         for piece, i in self.ids.items():
             node = 0
             for c in piece:
-                node = edges.setdefault(node << 21 | ord(c), len(ids))
+                node = children[node].setdefault(numbers[c], len(ids))
                 if node == len(ids):
+                    children.append({})
                     ids.append(-1)
                     weights.append(0.0)
             ids[node], weights[node] = i, self.weights[piece]
-        keys = np.fromiter(edges, np.int64, len(edges))
-        order = np.argsort(keys)
-        nodes = np.fromiter(edges.values(), np.int64, len(edges))[order]
-        return np.append(keys[order], np.iinfo(np.int64).max), nodes, np.array(ids, np.int32), np.array(weights)
+        start, taken, free = np.zeros(len(ids), np.int32), {}, 0
+        for node in sorted(range(len(ids)), key=lambda n: -len(children[n])):
+            if not children[node]:
+                break
+            while not taken.keys().isdisjoint([free + c for c in children[node]]):
+                free += 1
+            start[node] = free
+            taken.update((free + c, (node, child)) for c, child in children[node].items())
+        characters = np.zeros(0x110000, np.int32)
+        characters[list(map(ord, numbers))] = list(numbers.values())
+        table = np.full((2, free + len(numbers) + 1), -1, np.int32)
+        table[:, list(taken)] = np.array(list(taken.values())).T
+        return characters, start, *table, np.array(ids, np.int32), np.array(weights)
 
     def _clear(self) -> None:
         # Each character of a word is a place; a word's start is one more. The steps that
-        # lead to a place are stored together, likely ones first: cumulative probability, piece, and length.
+        # lead to a place are stored together, likely ones first: cumulative probability and piece.
         self.words: dict[str, int] = {}     # the number of each word's last place
         self.first = np.empty(0, np.int32)  # the first step to each place; -1 for a word's start
-        self.reached, self.step_ids, self.step_lengths = np.empty(0, np.float32), np.empty(0, np.int32), np.empty(0, np.int32)
+        self.reached, self.step_ids = np.empty(0, np.float32), np.empty(0, np.int32)
 
-    def _steps(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every piece at every place of a text that ends in a space: last place, id, weight, length."""
-        keys, nodes, ids, weights = self.tree
+    def _steps(self, codes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every piece at every place of a text that ends in a space, ordered as the ``places`` where
+        they end: last place, id, weight, length; then how many end at each of ``places``."""
+        characters, start, parents, children, ids, weights = self.tree
+        letters = characters[codes]
         at, node, found, length = np.flatnonzero(codes != 32), 0, [], 0
+        alone = codes != 32     # characters that have to be written as bytes
         while len(at):
-            key = node << 21 | codes[at + length]
-            edge = np.searchsorted(keys, key)
-            held = np.flatnonzero(keys[edge] == key)
-            at, node = at[held], nodes[edge[held]]
+            edge = start[node] + letters[at + length]
+            held = np.flatnonzero(parents[edge] == node)
+            at, node = at[held], children[edge[held]]
             whole = np.flatnonzero(ids[node] >= 0)
-            found.append((at[whole] + length, ids[node[whole]], weights[node[whole]], np.full(len(whole), length + 1)))
+            found.append((at[whole] + length, ids[node[whole]], weights[node[whole]]))
+            if not length:
+                alone[found[0][0]] = False
             length += 1
-        missing = [ord(c) for c in set(map(chr, np.unique(codes))).difference(self.ids, " ")]
-        alone = np.flatnonzero(np.isin(codes, missing))     # characters that have to be written as bytes
-        as_bytes = np.where(codes[alone] < 128, self.bytes[np.minimum(codes[alone], 127)], -codes[alone])
-        found.append((alone, as_bytes, np.full(len(alone), NO_PIECE), np.ones(len(alone), np.int64)))
-        return tuple(map(np.concatenate, zip(*found)))
+        alone = np.flatnonzero(alone)
+        code = codes[alone].astype(np.int32)
+        found.append((alone, np.where(code < 128, self.bytes[np.minimum(code, 127)], -code), NO_PIECE))
+
+        # One piece of each length ends at a place, so they are dealt out length by length, without a sort.
+        counts = np.bincount(np.concatenate([ends for ends, *_ in found]), minlength=len(codes))[places]
+        free = np.empty(len(codes), np.int64)
+        free[places] = np.cumsum(counts) - counts
+        found_ids, found_weights = np.empty(counts.sum(), np.int32), np.empty(counts.sum())
+        for ends, piece, weight in found:
+            slot = free[ends]
+            free[ends] += 1
+            found_ids[slot], found_weights[slot] = piece, weight
+        return np.repeat(places, counts), found_ids, found_weights, self.sizes[np.maximum(found_ids, 0)], counts
 
     def learn(self, words: list[str]) -> None:
         """Forward filtering of all ``words`` together, place by place from their starts."""
-        if not words:
-            return
         # No piece holds a space, so none crosses words.
-        codes = np.frombuffer((" ".join(words) + " ").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-        ends, ids, weights, lengths = self._steps(codes)
+        codes = np.frombuffer((" ".join(words) + " ").encode("utf-32-le", "surrogatepass"), np.uint32)
         stops = np.flatnonzero(codes == 32)
         starts = np.append(0, stops[:-1] + 1)
         within = np.arange(len(codes)) - np.repeat(starts, stops - starts + 1)
-        order = np.argsort(within[ends] * len(codes) + ends)
-        ends, ids, weights, lengths = (x[order] for x in (ends, ids, weights, lengths))
-        first = np.flatnonzero(np.append(True, ends[1:] != ends[:-1]))      # of the steps to each place
-        depth = within[ends[first]]
-        level = np.append(np.flatnonzero(np.append(True, depth[1:] != depth[:-1])), len(first))
-        first = np.append(first, len(ends))
+        places = np.flatnonzero(codes != 32)
+        depth = within[places]
+        places = places[np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")]
+        ends, ids, weights, lengths, counts = self._steps(codes, places)
+        level = np.append(0, np.cumsum(np.bincount(depth)))
+        first = np.append(0, np.cumsum(counts))     # of the steps to each place
+        before = ends + 1 - lengths
 
         # Sums are kept as shares of the place before, with the logarithm of what was taken out.
         logs, parts = np.zeros(len(codes) + 1), np.empty(len(ends))
         for a, b in zip(level, level[1:]):
-            steps, begin = slice(first[a], first[b]), first[a:b] - first[a]
-            at = ends[steps]
-            terms = weights[steps] * np.exp(logs[at + 1 - lengths[steps]] - logs[at])
-            total = np.add.reduceat(terms, begin)
-            parts[steps] = terms / np.repeat(total, np.diff(first[a:b + 1]))
-            logs[at[begin] + 1] = logs[at[begin]] + np.log(total)
+            steps, at = slice(first[a], first[b]), places[a:b]
+            terms = weights[steps] * np.exp(logs[before[steps]] - logs[ends[steps]])
+            total = np.add.reduceat(terms, first[a:b] - first[a])
+            parts[steps] = terms / np.repeat(total, counts[a:b])
+            logs[at + 1] = logs[at] + np.log(total)
 
         order = np.argsort(ends - parts / 2)
         ends, parts = ends[order], parts[order]
@@ -143,7 +170,6 @@ class Lattice:
         self.first = np.append(self.first, leads)
         self.reached = np.append(self.reached, reached.astype(np.float32))
         self.step_ids = np.append(self.step_ids, ids[order].astype(np.int32))
-        self.step_lengths = np.append(self.step_lengths, lengths[order].astype(np.int32))
         self.words.update(zip(words, (places + stops).tolist()))
 
     def sample(self, text: str, key: int) -> np.ndarray:
@@ -155,12 +181,16 @@ class Lattice:
         if len(self.first) > PLACES_KEPT:
             self._clear()
         words = [w for t in texts for w in _WORD.findall(t.replace(MARK, _OWN_MARK).replace(" ", MARK))]
-        self.learn(sorted(set(words).difference(self.words)))
+        at = np.fromiter(map(self.words.get, words, itertools.repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            unknown = [words[k] for k in new.tolist()]
+            self.learn([*dict.fromkeys(unknown)])
+            at[new] = [*map(self.words.__getitem__, unknown)]
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         dice = np.concatenate([np.random.Generator(np.random.PCG64(k & (1 << 64) - 1)).random(n, np.float32)
                                for k, n in zip(keys, sizes.tolist())])
         drawn = np.full(len(dice), NOTHING, np.int32)       # the piece that ends at each character
-        at = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         end = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) - 1
         step = self.first[at]
         while len(step):
@@ -169,8 +199,9 @@ class Lattice:
             while len(late):
                 step[late] += 1
                 late = late[self.reached[step[late]] <= chance[late]]
-            drawn[end] = self.step_ids[step]
-            length = self.step_lengths[step]
+            piece = self.step_ids[step]
+            drawn[end] = piece
+            length = self.sizes[np.maximum(piece, 0)]
             at, end = at - length, end - length
             step = self.first[at]
             more = np.flatnonzero(step >= 0)
@@ -185,7 +216,10 @@ class Lattice:
                                for x in ids.tolist()]).astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode()
+        start = self.starts[ids]
+        size = self.starts[ids + 1] - start
+        stop = np.cumsum(size, dtype=np.int32)
+        return self.joined[np.repeat(start - stop + size, size) + np.arange(size.sum(), dtype=np.int32)].tobytes().decode()
 
 
 @functools.cache

@@ -3,6 +3,7 @@
 import itertools
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from huddle.llm import piece_sampling
@@ -50,3 +51,16 @@ def test_pieces_cross_any_place_of_long_words(lattice):
     # Late places are cut as often as early ones.
     cuts = [sum(edges[k] for k in range(a, a + 1000)) for a in (1, 9000)]
     assert edges[32] < 20 and abs(cuts[0] - cuts[1]) < 0.06 * cuts[0]
+
+
+def test_every_piece_is_found_at_every_place(lattice):
+    text = f"{piece_sampling.MARK}there thüringen 中文 x\ud800🙂 aaaa "      # made up; two characters have no piece
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    places = np.flatnonzero(codes != 32)[::-1]
+    ends, ids, _, lengths, counts = lattice._steps(codes, places)
+    found = Counter(zip(ends.tolist(), ids.tolist(), lengths.tolist()))
+    expected = Counter((b, lattice.ids[text[a:b + 1]], b + 1 - a) for a in range(len(text)) for b in range(a, len(text))
+                       if text[a:b + 1] in lattice.ids)
+    expected.update((k, -ord(c), 1) for k, c in enumerate(text) if c != " " and c not in lattice.ids)
+    assert found == expected and expected[text.index("\ud800"), -0xd800, 1] == 1
+    assert ends.tolist() == np.repeat(places, counts).tolist()
